@@ -2,7 +2,7 @@
 
 Graphs here are bipartite edge lists (customer-maker, record-key). No algorithm builds pairs of
 nodes that share a neighbour: a customer linked to a third of all makers would make such pairs
-quadratic. Every iteration is two joins on the edge list and two grouped minimums or sums, so
+quadratic. Every iteration is a few joins on the edge list and grouped minimums or sums, so
 work per iteration grows linearly with edges, and the hot node's edges are spread over tasks
 by the skew-join handling of adaptive execution. Lineage is cut with ``checkpoint()`` each
 iteration, in the session's checkpoint folder.
@@ -14,26 +14,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bipartite_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph given as ``(node, link)`` edges.
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as ``(a, b)`` edges of orderable nodes.
 
-    ``node`` values must be orderable (numbers, strings or structs). Returns one row per node:
-    ``node`` and ``label``, the smallest ``node`` of its component. Labels flow node -> link
-    -> node as minimums until no node's label changes, which takes about half the component
-    diameter in rounds.
+    Returns ``node`` and ``label``, the smallest node of its component, for every node of an edge.
+    Each round points every node's larger neighbours, then its smaller ones, at the smallest node
+    it knows, which shortens chains by halves: rounds grow with the logarithm of the longest
+    chain. It stops when a round changes no edge, so no limit on rounds is needed.
     """
-    edges = edges.select("node", "link").distinct().checkpoint()
-    labels = edges.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+    loops = edges.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("label"))
+    edges = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
+    before = edges.agg(state).first()[0]
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        larger = both.where(F.col("b") > F.col("a")).join(lowest, "a")
+        edges = larger.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = edges.join(lowest, "a")
+        edges = (
+            smaller.where(F.col("b") != F.col("low"))
+            .select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .unionByName(lowest.select("a", F.col("low").alias("b")))
+            .distinct()
+            .checkpoint()
         )
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+        after = edges.agg(state).first()[0]
+        if after == before:
+            break
+        before = after
+    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("label"))
+    return labels.unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("label").alias("label"))
+
+
+def bipartite_components(edges: DataFrame) -> DataFrame:
+    """Connected components of a bipartite graph given as ``(node, link)`` edges.
+
+    Returns one row per node: ``node`` and ``label``, the smallest ``node`` of its component. All
+    nodes of a link are tied to the link's smallest node, never to each other.
+    """
+    edges = edges.select("node", "link").distinct()
+    lowest = edges.groupBy("link").agg(F.min("node").alias("b"))
+    return components(edges.join(lowest, "link").select(F.col("node").alias("a"), "b"))
 
 
 def customer_craftsman_components(lines: DataFrame) -> DataFrame:
