@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.sketch import corpus_table, look_up
+from starmart.llm.sketch import Table, corpus_tables, id_table, look_up, may_hold
 from starmart.llm.words import Words, mix64, slices, split_words, windows
 from starmart.operators.graphs import components
 
@@ -37,8 +37,8 @@ MOST_MATCHES = 4
 VERIFY_COST = 8.0
 #: Shingles in fewer documents than this count as rare.
 RARE = 8
-#: Bytes of the table of frequent shingles, as a power of two.
-LOG2_TABLE = 24
+#: What tasks know of shingles: which occur twice or more (16 MB), and how often frequent ones do (16 MB).
+TABLES = (Table(2, 27), Table(RARE, 24, lambda counts: np.log2(counts).astype(np.uint8)))
 
 
 def _shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +60,11 @@ def _shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarra
     return row[order], keys[order]
 
 
-def _token_sets(part: pa.RecordBatch, size: int, table: tuple) -> Iterator[np.ndarray]:
-    """Per row, its distinct tokens from rare to frequent: six bits of frequency, then the hash."""
+def _token_sets(part: pa.RecordBatch, size: int, tables: list[tuple]) -> Iterator[np.ndarray]:
+    """Per row, its distinct tokens from rare to frequent: six bits of frequency, 0 where unique, then the hash."""
     row, keys = _shingles(split_words(part.column("text"), fold_case=True), size, part.num_rows)
-    tokens = look_up(table, keys).astype(np.uint64) << np.uint64(58) | keys >> np.uint64(6)
+    frequency = np.maximum(*(look_up(table, keys) for table in tables)).astype(np.uint64)
+    tokens = frequency << np.uint64(58) | keys >> np.uint64(6)
     cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
     return (np.unique(tokens[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))
 
@@ -110,19 +111,18 @@ def near_duplicate_groups(
     def prints(texts: pa.Array) -> np.ndarray:
         return _shingles(split_words(texts, fold_case=True), shingle, len(texts))[1]
 
-    frequent = corpus_table(
-        docs, "text", prints, lambda counts: np.log2(counts).astype(np.uint8), least=RARE, log2_size=LOG2_TABLE
-    )
+    counted = corpus_tables(docs, "text", prints, TABLES)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             rows = []
-            for tokens in _token_sets(part, shingle, frequent.value):
+            for tokens in _token_sets(part, shingle, counted.value):
                 needed = -(-percent * len(tokens) // 100)
                 spare = len(tokens) - needed
                 matches = _matches(tokens, spare, needed) if needed else 0
                 sums = (int(mix64(tokens ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2))
-                rows.append((len(tokens), *sums, matches, tokens[: spare + matches].view(np.int64)))
+                prefix = tokens[: spare + matches]
+                rows.append((len(tokens), *sums, matches, prefix[prefix >> np.uint64(58) > 0].view(np.int64)))
             columns = list(zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.list_(pa.int64()))],
@@ -142,15 +142,18 @@ def near_duplicate_groups(
     pairs = _candidate_pairs(index.where(F.col("docs") <= PAIRED), percent).checkpoint()
     blocks = _blocks(index.where(F.col("docs") > PAIRED)).checkpoint()
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(blocks.select("doc_id"))
+    in_pairs = id_table(wanted)
+
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            held = [x.view(np.int64) for x in _token_sets(part, shingle, frequent.value)]
+            part = part.filter(pa.array(may_hold(in_pairs.value, np.asarray(part.column("doc_id")))))
+            held = [x.view(np.int64) for x in _token_sets(part, shingle, counted.value)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(held, pa.list_(pa.int64()))], ["doc_id", "tokens"]
             )
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(blocks.select("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(tokens, "doc_id long, tokens array<long>").checkpoint()
+    sets = docs.where(F.col("doc_id").isNotNull()).mapInArrow(tokens, "doc_id long, tokens array<long>").checkpoint()
     first, second = (sets.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     links = (

@@ -3,18 +3,20 @@
 Each task counts the cells its fingerprints fall into and ships them packed, a row per segment of
 the cell range. Merging adds the counts of a cell over all tasks, so a count is never below the
 true number of occurrences; cells that several fingerprints share only raise it. What the tasks
-need from the merged sketch is folded into one table of a fixed size, again keeping the largest
-value, and sent back as a broadcast. The table's size does not depend on the data.
+need from the merged sketch is folded into tables of a fixed size, again keeping the largest
+value, and sent back as a broadcast. The tables' sizes do not depend on the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.llm.words import slices
 
@@ -29,25 +31,28 @@ def _totals(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return cells[first], np.add.reduceat(counts, first)
 
 
-def corpus_table(
-    docs: DataFrame,
-    text: str,
-    fingerprints: Callable[[pa.Array], np.ndarray],
-    entries: Callable[[np.ndarray], np.ndarray],
-    least: int,
-    log2_size: int,
+class Table(NamedTuple):
+    """A table of ``2 ** log2_size`` entries about fingerprints counted ``least`` times or more.
+
+    ``entries`` maps counts to the unsigned bytes to store, or is None for a table of bits.
+    """
+
+    least: int
+    log2_size: int
+    entries: Callable[[np.ndarray], np.ndarray] | None = None
+
+
+def corpus_tables(
+    docs: DataFrame, text: str, fingerprints: Callable[[pa.Array], np.ndarray], tables: Sequence[Table]
 ) -> Broadcast:
-    """Broadcast a table of ``2 ** log2_size`` bytes or bits about fingerprints counted ``least`` times or more.
+    """Count the fingerprints of all texts and broadcast ``tables`` about them, to read with :func:`look_up`.
 
-    ``fingerprints`` maps a slice of the text column to 64-bit values. ``entries`` maps their
-    counts to the unsigned bytes to store; where it returns booleans, the table holds bits. Read it with
-    :func:`look_up`. An empty corpus gives a table of zeros.
+    ``fingerprints`` maps a slice of the text column to 64-bit values. An empty corpus gives
+    tables of zeros.
     """
-    spark = docs.sparkSession
     partitions = docs.rdd.getNumPartitions()
     log2_segments = min(12, max(5, int(partitions).bit_length() + 1))
-    shift, share = np.uint64(64 - log2_segments), 1 << (log2_size - log2_segments)
-    as_bits = entries(np.ones(1, np.int64)).dtype == bool
+    shift = np.uint64(64 - log2_segments)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -81,25 +86,54 @@ def corpus_table(
         cells = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("cells")])
         times = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table.column("times")])
         cells, counts = _totals(cells, times.astype(np.int64))
-        often = counts >= least
-        cells, values = cells[often] & np.uint32(share - 1), entries(counts[often])
-        out = np.zeros(share, values.dtype)
-        np.maximum.at(out, cells, values)
-        out = np.packbits(out) if as_bits else out
-        return pa.table({"segment": table.column("segment")[:1], "part": pa.array([out.tobytes()], pa.binary())})
+        out = {"segment": table.column("segment")[:1]}
+        for k, (least, log2_size, entries) in enumerate(tables):
+            often = counts >= least
+            part = np.zeros(1 << (log2_size - log2_segments), np.uint8)
+            at = cells[often] & np.uint32(len(part) - 1)
+            if entries is None:
+                part[at] = 1
+                part = np.packbits(part, bitorder="little")
+            else:
+                np.maximum.at(part, at, entries(counts[often]))
+            out[f"part{k}"] = pa.array([part.tobytes()], pa.binary())
+        return pa.table(out)
 
     packed = docs.select(text).mapInArrow(count, "segment int, cells binary, times binary")
-    merged = packed.groupBy("segment").applyInArrow(merge, "segment int, part binary")
-    width = share // 8 if as_bits else share
-    whole = np.zeros(width << log2_segments, np.uint8)
-    for row in merged.collect():  # as many bytes as the table, whatever the corpus holds
-        whole[row.segment * width : (row.segment + 1) * width] = np.frombuffer(row.part, np.uint8)
-    return spark.sparkContext.broadcast((whole, log2_segments, share, as_bits))
+    parts = "".join(f", part{k} binary" for k in range(len(tables)))
+    merged = packed.groupBy("segment").applyInArrow(merge, f"segment int{parts}")
+    whole = [np.zeros((1 << t.log2_size) // (8 if t.entries is None else 1), np.uint8) for t in tables]
+    for row in merged.collect():  # as many bytes as the tables, whatever the corpus holds
+        for k, table in enumerate(whole):
+            width = len(table) >> log2_segments
+            table[row.segment * width : (row.segment + 1) * width] = np.frombuffer(row[f"part{k}"], np.uint8)
+    sent = [(t, table.log2_size, log2_segments, table.entries is None) for t, table in zip(whole, tables, strict=True)]
+    return docs.sparkSession.sparkContext.broadcast(sent)
+
+
+def _bits(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1
 
 
 def look_up(table: tuple, prints: np.ndarray) -> np.ndarray:
-    """The entry of each fingerprint: at least what its true count would give, 0 where counted fewer than ``least`` times."""
-    whole, log2_segments, share, as_bits = table
+    """Each fingerprint's entry in one of the tables: at least what its true count would give, 0 below ``least``."""
+    whole, log2_size, log2_segments, as_bits = table
+    share = 1 << (log2_size - log2_segments)
     cells = (prints >> np.uint64(32 - log2_segments)).astype(np.uint32) & np.uint32(share - 1)
     at = (prints >> np.uint64(64 - log2_segments)).astype(np.int64) * share + cells
-    return (whole[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 if as_bits else whole[at]
+    return _bits(whole, at) if as_bits else whole[at]
+
+
+def id_table(ids: DataFrame, log2_size: int = 27) -> Broadcast:
+    """Broadcast a bit table of the whole numbers in the only column of ``ids``, to read with :func:`may_hold`."""
+    at = F.pmod(F.col(ids.columns[0]), F.lit(1 << log2_size)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    whole = np.zeros((1 << log2_size) // 8, np.uint8)
+    for part, bits in parts.collect():  # as many bytes as the table at most
+        whole[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return ids.sparkSession.sparkContext.broadcast(whole)
+
+
+def may_hold(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """True for every id in the table, and for ids that share a bit with one."""
+    return _bits(table, ids & (len(table) * 8 - 1)) > 0
