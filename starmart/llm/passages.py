@@ -6,8 +6,9 @@ judged on the input, not on what is left after removal.
 
 Two passes over the texts find them without shuffling every window. A count-min sketch first
 counts, per window, the smallest fingerprint among its short inner runs; equal windows have equal
-fingerprints, so a window whose fingerprint occurs once is unique and is never shuffled. Only the
-others are grouped, by 128-bit hashes of their words, to find the smallest document id of each.
+fingerprints, so a window whose fingerprint occurs once is unique and is never shuffled. The others
+are grouped by hashes of 96 bits of their words. Of equal windows that one task reads, only that of the
+smallest document id is shuffled: for the rest, an earlier document is already known.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from starmart.llm.sketch import corpus_table, look_up
+from starmart.llm.sketch import Table, corpus_tables, look_up
 from starmart.llm.words import Words, mix64, ranges, slices, split_words, windows
 
 #: Words per inner run whose hashes stand for a window in the sketch.
-INNER = 6
+INNER = 10
 #: Size of the sketch's table of repeated fingerprints, in bits as a power of two: 16 MB.
 LOG2_BITS = 27
 _TEXT_BITS = 24
+#: Windows that a task compares before it passes them on.
+HELD = 1_000_000
 
 
 def _inner_minimum(words: Words, first: np.ndarray, size: int) -> np.ndarray:
@@ -60,6 +64,20 @@ def _first_words(row: np.ndarray, rows: int) -> np.ndarray:
     return np.searchsorted(row, np.arange(rows))
 
 
+def _settle(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Mark windows that a smaller document among these rows has too; they get keys of their own, as nothing is left to ask."""
+    key, key2, ids, place = (np.concatenate(column) for column in zip(*held, strict=True))
+    order = np.lexsort((ids, key2, key))
+    sorted_key, sorted_key2, sorted_ids = key[order], key2[order], ids[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (sorted_key[1:] != sorted_key[:-1]) | (sorted_key2[1:] != sorted_key2[:-1])
+    settled = np.zeros(len(key), bool)
+    settled[order] = sorted_ids > sorted_ids[np.flatnonzero(new)][np.cumsum(new) - 1]
+    key[settled] = mix64((place ^ mix64(ids).view(np.int64))[settled]).view(np.int64)
+    columns = [pa.array(x) for x in (key, key2, ids, place, settled)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "key2", "doc_id", "place", "settled"])
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``kept_text``, ``n_words`` and ``n_removed``.
 
@@ -78,13 +96,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, doc_id: str = "doc
         return lowest[new]
 
     named = docs.where(F.col("doc_id").isNotNull())
-    repeated = corpus_table(named, "text", prints, lambda counts: counts > 0, least=2, log2_size=LOG2_BITS)
+    repeated = corpus_tables(named, "text", prints, [Table(2, LOG2_BITS)])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for part in slices(batches, "text"):
             words = split_words(part.column("text"))
             first = _window_starts(words, size)
-            first = first[look_up(repeated.value, _inner_minimum(words, first, size)) > 0]
+            first = first[look_up(repeated.value[0], _inner_minimum(words, first, size)) > 0]
             keys = []
             for seed in (2, 3):
                 factors = mix64(np.arange(size) + 7919 * seed) | np.uint64(1)
@@ -95,21 +114,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, doc_id: str = "doc
             row = words.row[first]
             at = first - _first_words(words.row, part.num_rows)[row]
             place = at << _TEXT_BITS | _text_marks(words, part.num_rows)[row]
-            ids = np.asarray(part.column("doc_id"))[row]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[0]), pa.array(keys[1]), pa.array(ids, pa.int64()), pa.array(place, pa.int64())],
-                ["key", "key2", "doc_id", "place"],
-            )
-
-    found = named.mapInArrow(candidates, "key long, key2 long, doc_id long, place long")
-    owners = (
-        found.groupBy("key", "key2")
-        .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-        .where("last > owner")
-        .drop("last")
-    )
+            held.append((keys[0], keys[1].astype(np.int32), np.asarray(part.column("doc_id"))[row], place))
+            if sum(len(x[0]) for x in held) >= HELD:
+                yield _settle(held)
+                held.clear()
+        if held:
+            yield _settle(held)
+
+    found = named.mapInArrow(candidates, "key long, key2 int, doc_id long, place long, settled boolean")
+    owner = F.min("doc_id").over(Window.partitionBy("key", "key2"))
     removed = (
-        found.join(owners, ["key", "key2"]).where("doc_id > owner").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        found.withColumn("owner", owner).where("settled OR doc_id > owner").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
