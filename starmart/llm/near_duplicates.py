@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starmart.llm.sketch import Table, corpus_tables, id_table, look_up, may_hold
 from starmart.llm.words import Words, mix64, slices, split_words, windows
@@ -168,16 +169,30 @@ def near_duplicate_groups(
         held = table.column("tokens").combine_chunks()
         sizes = np.asarray(held.value_lengths(), dtype=np.int64)
         near = _linked(sizes, np.asarray(held.flatten()), percent)
-        label = np.arange(len(ids))
-        while True:  # smallest position reachable, by steps that double
+        _, known = np.unique(np.asarray(table.column("known")), return_inverse=True)
+        label = known
+        while True:  # smallest group reachable from each, all members of a group together
             lower = np.where(near, label[None, :], len(ids)).min(axis=1)
-            lower = lower[lower]
+            of_group = np.full(len(ids), len(ids))
+            np.minimum.at(of_group, known, lower)
+            lower = of_group[known]
             if (lower == label).all():
                 break
             label = lower
-        return pa.table({"a": ids, "b": ids[label]}).filter(pa.array(label != np.arange(len(ids))))
-
-    block_links = blocks.join(sets, "doc_id").groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")
+        groups, one = np.unique(known, return_index=True)
+        joined = groups != label[one]
+        return pa.table({"a": ids[one[joined]], "b": ids[one[label[one[joined]]]]})
+
+    # Frequent tokens of a group of copies mostly have the same documents. The most frequent one of each document
+    # connects nearly all of them; the others then return only links between what is still apart.
+    most = F.max(F.struct("docs", "token")).over(Window.partitionBy("doc_id"))
+    blocks = blocks.join(sets, "doc_id")
+    group_by, pair = ("token", "low", "high"), "a long, b long"
+    largest = blocks.withColumn("most", most).where("token = most.token").withColumn("known", F.col("doc_id"))
+    links_within = largest.drop("most").groupBy(*group_by).applyInArrow(compare, pair).checkpoint()
+    known = components(links_within)
+    rest = blocks.join(known, F.col("doc_id") == F.col("node"), "left").withColumn("known", F.coalesce("label", "doc_id"))
+    block_links = links_within.unionByName(rest.drop("node", "label").groupBy(*group_by).applyInArrow(compare, pair))
     same = named.join(
         classes.select(*of_set, F.col("one.doc_id").alias("b")), of_set
     ).select(F.col("doc_id").alias("a"), "b")
@@ -217,8 +232,8 @@ def _blocks(index: DataFrame) -> DataFrame:
     count = F.ceil(F.col("docs") / BLOCK)
     own = F.pmod(F.xxhash64("doc_id"), count)
     return (
-        index.select("token", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other"))
-        .select("token", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        index.select("token", "doc_id", "docs", own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other"))
+        .select("token", "doc_id", "docs", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 
