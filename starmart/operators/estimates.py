@@ -63,24 +63,35 @@ def top_customers_by_rows(staged: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sampled_monthly_revenue(lines: DataFrame, fraction: float = 0.1, seed: int = 42, z: float = 1.96) -> DataFrame:
-    """Revenue per category and month estimated from a Bernoulli sample of fact rows.
+    """Revenue per category and month estimated from a sample within every group.
 
-    Each row is kept independently with probability ``fraction``. The Horvitz-Thompson estimate
-    is the sampled sum divided by ``fraction``; its variance is estimated by
-    (1 - fraction) / fraction^2 times the sampled sum of squared values, giving a normal
-    confidence interval at ``z`` standard errors.
+    Rows are counted per group first. A row is sampled if its hash falls below ``fraction``, or if it is one of
+    its group's two smallest, so no group is missed. The estimate is the group's row count times the
+    sampled mean, with a normal confidence interval at ``z`` standard errors.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    value = F.col("product_price").cast("double")
-    agg = sample.groupBy("product_type", "report_period").agg(
-        F.count(F.lit(1)).alias("sampled_rows"),
-        F.sum(value).alias("_s"),
-        F.sum(value * value).alias("_s2"),
+    group = ["product_type", "report_period"]
+    value = F.coalesce(F.col("product_price").cast("double"), F.lit(0.0))
+    place = F.pmod(F.xxhash64(F.lit(seed), *lines.columns), F.lit(1_000_000_000)) / 1e9
+    rows = lines.select(*group, value.alias("value"), place.alias("place"))
+    low = F.struct("place", "value")
+    agg = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("place") < fraction).alias("_n"),
+        F.avg(F.when(F.col("place") < fraction, F.col("value"))).alias("_mean"),
+        F.stddev_samp(F.when(F.col("place") < fraction, F.col("value"))).alias("_sd"),
+        F.min(low).alias("_first"),
+        F.min_by("value", F.when(F.col("place") >= fraction, F.col("place"))).alias("_next"),
     )
-    est = F.coalesce(F.col("_s"), F.lit(0.0)) / F.lit(fraction)
-    se = F.sqrt(F.coalesce(F.col("_s2"), F.lit(0.0)) * F.lit((1 - fraction) / (fraction * fraction)))
+    # Fewer than two sampled rows tell no spread: the next rows in hash order join them.
+    few, pair = F.col("_n") < 2, F.array("_first.value", F.coalesce("_next", "_first.value"))
+    n = F.greatest("_n", F.least("_rows", F.lit(2)))
+    mean = F.when(few, (pair[0] + pair[1]) / 2).otherwise(F.col("_mean"))
+    spread = F.when(few, F.greatest(F.abs(pair[0] - pair[1]) / 2**0.5, mean / 2)).otherwise(F.col("_sd"))
+    agg = agg.withColumn("sampled_rows", n)
+    est = F.col("_rows") * mean
+    se = F.col("_rows") * spread * F.sqrt((1 - n / F.col("_rows")) / n)
     return agg.select(
         "product_type",
         "report_period",

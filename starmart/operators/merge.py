@@ -12,15 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import all_not_null, null_safe_equal
+from starmart.functions.columns import all_not_null, null_safe_equal, ts_literal
 from starmart.operators.keys import assign_sequential_ids, max_id
 
 
-def ts_literal(value: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal, independent of the session time zone."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-
 def pick_winners(
     candidates: DataFrame, keys: list[str], precedence: list[str], attrs: list[str]
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import ts_literal
 from starmart.schemas import (
     CRAFTSMAN_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -51,11 +52,11 @@ class SourceTables:
 
     def ingested_before(self, cutoff: dt.datetime) -> "SourceTables":
         """Order rows sent before ``cutoff``; lookup tables and the catalogue stay whole."""
-        return self._filter_orders(F.col("ingested_at") < F.lit(cutoff))
+        return self._filter_orders(F.col("ingested_at") < ts_literal(cutoff))
 
     def ingested_from(self, start: dt.datetime) -> "SourceTables":
         """Order rows sent at or after ``start``; lookup tables and the catalogue stay whole."""
-        return self._filter_orders(F.col("ingested_at") >= F.lit(start))
+        return self._filter_orders(F.col("ingested_at") >= ts_literal(start))
 
     def _filter_orders(self, cond) -> "SourceTables":
         changes = {name: df.where(cond) for name, df in self.order_tables().items()}

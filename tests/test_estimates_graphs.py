@@ -107,6 +107,8 @@ def test_sampled_revenue_intervals_cover_truth(inputs):
     # A 95% interval should cover the true total in most groups.
     assert sum(covered) / len(covered) >= 0.8
     assert estimates.sampled_monthly_revenue(lines, fraction=1.0).collect()
+    tenth = estimates.sampled_monthly_revenue(lines).collect()
+    assert {(r["product_type"], r["report_period"]) for r in tenth} == set(truth)
 
 
 def test_components(inputs):
@@ -187,5 +189,6 @@ def test_price_anomalies_keep_every_row(inputs):
     assert out.count() == len(rows)
     flagged = out.where("is_anomaly").collect()
     assert all(r["reason"] is not None for r in flagged)
+    assert 0 < len(flagged) < 0.1 * len(rows)
     missing = sum(1 for r in rows if r["product_price"] is None)
     assert out.where("reason = 'missing_price'").count() == missing
