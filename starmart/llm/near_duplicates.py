@@ -11,7 +11,9 @@ between different shingle sets is found:
   verify. A pair has to meet the smaller of its two numbers.
 * Tokens with few documents give pairs, which are counted and verified. Documents of a frequent
   token are compared in blocks inside tasks instead, and a block returns at most one link per
-  document, enough to connect what belongs together.
+  document, enough to connect what belongs together. A first pass puts each document into one
+  block, and a few documents into all blocks of their token, which connects most of a large group
+  of near copies. A second pass then compares only documents that are still apart.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starmart.llm.sketch import Table, corpus_tables, id_table, look_up, may_hold
 from starmart.llm.words import Words, mix64, slices, split_words, windows
@@ -32,6 +33,8 @@ from starmart.operators.graphs import components
 PAIRED = 100
 #: Documents per block.
 BLOCK = 256
+#: Documents of a frequent token, on average, that go to all of its first blocks.
+SHARED = 16
 #: Most shared tokens that a prefix asks for.
 MOST_MATCHES = 4
 #: Cost of verifying one pair, in scanned index entries.
@@ -141,9 +144,9 @@ def near_duplicate_groups(
     index = index.join(shared, "token").checkpoint()
 
     pairs = _candidate_pairs(index.where(F.col("docs") <= PAIRED), percent).checkpoint()
-    blocks = _blocks(index.where(F.col("docs") > PAIRED)).checkpoint()
+    frequent = index.where(F.col("docs") > PAIRED).select("token", "doc_id", "docs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(blocks.select("doc_id"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(frequent.select("doc_id"))
     in_pairs = id_table(wanted)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,24 +186,22 @@ def near_duplicate_groups(
         joined = groups != label[one]
         return pa.table({"a": ids[one[joined]], "b": ids[one[label[one[joined]]]]})
 
-    # Frequent tokens of a group of copies mostly have the same documents. The most frequent one of each document
-    # connects nearly all of them; the others then return only links between what is still apart.
-    most = F.max(F.struct("docs", "token")).over(Window.partitionBy("doc_id"))
-    blocks = blocks.join(sets, "doc_id")
-    group_by, pair = ("token", "low", "high"), "a long, b long"
-    largest = blocks.withColumn("most", most).where("token = most.token").withColumn("known", F.col("doc_id"))
-    links_within = largest.drop("most").groupBy(*group_by).applyInArrow(compare, pair).checkpoint()
+    pair = "a long, b long"
+    first_blocks = _first_blocks(frequent).join(sets, "doc_id").withColumn("known", F.col("doc_id"))
+    links_within = first_blocks.groupBy("token", "block").applyInArrow(compare, pair).checkpoint()
     known = components(links_within)
-    rest = blocks.join(known, F.col("doc_id") == F.col("node"), "left").withColumn("known", F.coalesce("label", "doc_id"))
-    block_links = links_within.unionByName(rest.drop("node", "label").groupBy(*group_by).applyInArrow(compare, pair))
+    members = frequent.join(known, F.col("doc_id") == F.col("node"), "left")
+    members = members.select("token", "doc_id", F.coalesce("label", "doc_id").alias("known")).checkpoint()
+    rest = _blocks_of_those_apart(members).join(sets, "doc_id")
+    block_links = links_within.unionByName(rest.groupBy("token", "low", "high").applyInArrow(compare, pair))
     same = named.join(
         classes.select(*of_set, F.col("one.doc_id").alias("b")), of_set
     ).select(F.col("doc_id").alias("a"), "b")
     labels = components(links.unionByName(block_links))
-    members = same.join(labels, F.col("b") == F.col("node"), "left").select(
+    classed = same.join(labels, F.col("b") == F.col("node"), "left").select(
         F.col("a").alias("doc_id"), F.coalesce("label", "b").alias("component_id")
     )
-    found = members.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    found = classed.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return (
         described.select("doc_id", F.col("size").alias("n_shingles"))
         .join(found, "doc_id", "left")
@@ -227,13 +228,34 @@ def _candidate_pairs(index: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _blocks(index: DataFrame) -> DataFrame:
-    """Documents of frequent tokens, dealt so that every two of a token meet in one group."""
+def _first_blocks(frequent: DataFrame) -> DataFrame:
+    """Documents in blocks of their most frequent token, which mostly has all near copies of a text.
+
+    Each goes to one block, but for a few that go to all blocks of the token and connect them.
+    """
+    most = frequent.groupBy("doc_id").agg(F.max(F.struct("docs", "token")).alias("most")).select("doc_id", "most.*")
     count = F.ceil(F.col("docs") / BLOCK)
-    own = F.pmod(F.xxhash64("doc_id"), count)
+    own = F.array(F.pmod(F.xxhash64("doc_id"), count))
+    is_shared = F.pmod(F.xxhash64("doc_id", F.lit(1)), "docs") < SHARED
+    return most.select("token", "doc_id", F.explode(F.when(is_shared, F.sequence(F.lit(0), count - 1)).otherwise(own)).alias("block"))
+
+
+def _blocks_of_those_apart(members: DataFrame) -> DataFrame:
+    """Documents of frequent tokens, dealt so that every two of a token that are not ``known`` to be connected meet.
+
+    The largest connected part of a token has blocks of its own, which meet the blocks of the
+    others but not each other. Tokens whose documents are all connected have no blocks.
+    """
+    parts = members.groupBy("token", "known").agg(F.count(F.lit(1)).alias("n"))
+    tokens = parts.groupBy("token").agg(F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("docs")).where("docs > main.n")
+    others, mains = F.ceil((F.col("docs") - F.col("main.n")) / BLOCK), F.ceil(F.col("main.n") / BLOCK)
+    in_main, turn = F.col("known") == F.col("main.known"), F.xxhash64("doc_id")
+    own = F.when(in_main, others + F.pmod(turn, mains)).otherwise(F.pmod(turn, others))
+    meets = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
     return (
-        index.select("token", "doc_id", "docs", own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other"))
-        .select("token", "doc_id", "docs", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        members.join(tokens, "token")
+        .select("token", "doc_id", "known", own.alias("own"), F.explode(meets).alias("other"))
+        .select("token", "doc_id", "known", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
 

@@ -54,6 +54,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
 def test_odd_rows_and_chains(spark, monkeypatch, shingle, percent, paired):
     monkeypatch.setattr(near_duplicates, "PAIRED", paired)
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "SHARED", 1)
     rng = random.Random(7)
     rows = [(1, None, "x"), (2, "", "x"), (3, " \n", "x"), (4, "two Words", "x"), (5, "TWO words", None), (None, "two words", "x")]
     rows += [(6, "É é", None), (7, "é é", None), (8, "a " * 3000, "x"), (9, "A A A", "x"), (9, "a a a", "x")]
