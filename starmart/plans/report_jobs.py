@@ -151,13 +151,14 @@ def customer_top_craftsman(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per month: fact spend and order counts next to the report's sums; they must agree."""
-    _store, wh = _full_star(spark, folder)
+    """Per month: fact spend and order counts next to the sums of the published report; they must agree."""
+    store, wh = _full_star(spark, folder)
     lines = report.order_lines(wh.f_order, wh.d_product)
     fact_side = lines.groupBy("report_period").agg(
         F.sum("product_price").cast("decimal(25,2)").alias("fact_money"), F.count(F.lit(1)).alias("fact_orders")
     )
-    rep = report.customer_report_rows(lines, wh.d_customer)
+    refresh(store, wh, wh.run_id)
+    rep, _log = current_report(store)
     rep_side = rep.groupBy("report_period").agg(
         F.sum("customer_money").cast("decimal(25,2)").alias("report_money"),
         F.sum("count_order").cast("long").alias("report_orders"),

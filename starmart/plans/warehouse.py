@@ -97,11 +97,3 @@ def load_run(
 
     store.commit(run_id, run.load_ts)
     return Warehouse(run_id=run_id, staged=staged, f_order=fact, rejects=rejects, **dims)
-
-
-def load_schedule(
-    spark: SparkSession, sources: SourceTables, store: TableStore, runs: list[LoadRun],
-    touch: str = "changed",
-) -> list[Warehouse]:
-    """Run several loads in order; returns each run's warehouse."""
-    return [load_run(spark, sources, store, run, touch=touch) for run in runs]

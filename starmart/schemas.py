@@ -105,54 +105,34 @@ F_ORDER_SCHEMA = _struct(
         LOAD_DTTM,
     ]
 )
-RESOLVED_COLUMNS = [
-    "source_order_id",
-    "product_id",
-    "craftsman_id",
-    "customer_id",
-    "order_created_date",
-    "order_completion_date",
-    "order_status",
-    "ingested_at",
-]
 FACT_KEY = ["source_order_id", "craftsman_id", "customer_id", "order_created_date"]
 
 # The monthly customer report: (name, type, nullable, description).
 REPORT_FIELDS = [
-    ("id", T.LongType(), False, "Row id"),
-    ("customer_id", T.LongType(), False, "Customer surrogate id"),
-    ("customer_name", T.StringType(), False, "Customer full name"),
-    ("customer_address", T.StringType(), False, "Customer address"),
-    ("customer_birthday", T.DateType(), False, "Customer date of birth"),
-    ("customer_email", T.StringType(), False, "Customer email"),
-    ("customer_money", T.DecimalType(15, 2), False, "Amount the customer spent in the month"),
-    (
-        "platform_money",
-        T.DecimalType(15, 2),
-        False,
-        "Amount the platform earned from the customer's purchases in the month (10% of the spend)",
-    ),
-    ("count_order", T.LongType(), False, "Number of the customer's orders in the month"),
-    ("avg_price_order", T.DecimalType(10, 2), False, "Mean value of one order in the month"),
+    ("id", T.LongType(), False, "Stays the same for a customer and month when the report is refreshed"),
+    ("customer_id", T.LongType(), False, "Key of d_customer"),
+    ("customer_name", T.StringType(), False, "As in d_customer when the row was computed"),
+    ("customer_address", T.StringType(), False, "As in d_customer when the row was computed"),
+    ("customer_birthday", T.DateType(), False, "As in d_customer when the row was computed"),
+    ("customer_email", T.StringType(), False, "As in d_customer when the row was computed"),
+    ("customer_money", T.DecimalType(15, 2), False, "Sum of product_price over the orders counted in count_order"),
+    ("platform_money", T.DecimalType(15, 2), False, "A tenth of customer_money"),
+    ("count_order", T.LongType(), False, "Fact rows whose order_created_date lies in report_period"),
+    ("avg_price_order", T.DecimalType(10, 2), False, "customer_money divided by count_order"),
     (
         "median_time_order_completed",
         T.DecimalType(10, 1),
         True,
-        "Median days from order creation to completion in the month",
-    ),
-    ("top_product_category", T.StringType(), False, "The customer's most popular product category in the month"),
-    (
-        "top_craftsman_id",
-        T.LongType(),
-        False,
-        "The customer's most frequent maker; any one of them on a tie",
+        "Median of order_completion_date minus order_created_date in days; NULL if nothing was completed",
     ),
-    ("count_order_created", T.LongType(), False, "Orders created in the month"),
-    ("count_order_in_progress", T.LongType(), False, "Orders being made in the month"),
-    ("count_order_delivery", T.LongType(), False, "Orders in delivery in the month"),
-    ("count_order_done", T.LongType(), False, "Orders completed in the month"),
-    ("count_order_not_done", T.LongType(), False, "Unfinished orders in the month"),
-    ("report_period", T.StringType(), False, "Report period, year and month"),
+    ("top_product_category", T.StringType(), False, "product_type with the most orders in report_period"),
+    ("top_craftsman_id", T.LongType(), False, "craftsman_id with the most orders of this customer over all months"),
+    ("count_order_created", T.LongType(), False, "Orders whose status is exactly 'created'"),
+    ("count_order_in_progress", T.LongType(), False, "Orders whose status is exactly 'in progress'"),
+    ("count_order_delivery", T.LongType(), False, "Orders whose status is exactly 'delivery'"),
+    ("count_order_done", T.LongType(), False, "Orders whose status is exactly 'done'"),
+    ("count_order_not_done", T.LongType(), False, "Orders whose status is known and not 'done'"),
+    ("report_period", T.StringType(), False, "Month of order_created_date as yyyy-MM"),
 ]
 REPORT_COLUMNS = [f[0] for f in REPORT_FIELDS]
 REPORT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t, _, _ in REPORT_FIELDS])
