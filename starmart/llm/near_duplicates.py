@@ -45,7 +45,7 @@ RARE = 8
 TABLES = (Table(2, 27), Table(RARE, 24, lambda counts: np.log2(counts).astype(np.uint8)))
 
 
-def _shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every shingle; a text with fewer words than ``size`` is one shingle."""
     first, keys = windows(words, size)
     row = words.row[first]
@@ -66,7 +66,7 @@ def _shingles(words: Words, size: int, rows: int) -> tuple[np.ndarray, np.ndarra
 
 def _token_sets(part: pa.RecordBatch, size: int, tables: list[tuple]) -> Iterator[np.ndarray]:
     """Per row, its distinct tokens from rare to frequent: six bits of frequency, 0 where unique, then the hash."""
-    row, keys = _shingles(split_words(part.column("text"), fold_case=True), size, part.num_rows)
+    row, keys = shingles(split_words(part.column("text"), fold_case=True), size, part.num_rows)
     frequency = np.maximum(*(look_up(table, keys) for table in tables)).astype(np.uint64)
     tokens = frequency << np.uint64(58) | keys >> np.uint64(6)
     cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
@@ -113,7 +113,7 @@ def near_duplicate_groups(
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def prints(texts: pa.Array) -> np.ndarray:
-        return _shingles(split_words(texts, fold_case=True), shingle, len(texts))[1]
+        return shingles(split_words(texts, fold_case=True), shingle, len(texts))[1]
 
     counted = corpus_tables(docs, "text", prints, TABLES)
 

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.words import slices
+from starmart.llm.near_duplicates import shingles
+from starmart.llm.words import mix64, slices, split_words
 
 #: Labelled documents that a fit uses at most, on average.
 SAMPLE = 15_000
@@ -33,6 +34,8 @@ VOCABULARY = 20_000
 SHORTEST, LONGEST = 4, 9
 #: Evidence (a log-likelihood ratio) that a beginning must have, by far more than chance finds among a million.
 EVIDENCE = 24.0
+#: How near copies among the labelled texts are told: smallest hashes that must agree together, and tries.
+TOGETHER, TRIES = 4, 6
 
 #: Words that matter in any corpus, with the weight they have until labels say more.
 INSULTS = dict.fromkeys("idiot moron stupid loser scum trash worthless pathetic disgusting clown imbécile connard idiota estúpido trottel dummkopf".split(), 3.0)
@@ -220,14 +223,28 @@ def _logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[tuple[float, ...
 
 
 def _one_of_copies(sample: DataFrame) -> DataFrame:
-    """Leave one of each group of similar texts, else the words of a text with many copies look telling.
+    """Leave one of each group of near copies, else the words of a text with many copies look telling.
 
-    Texts with most words in common mostly share the smallest hash of a word, under either seed.
+    Two texts count as copies where ``TOGETHER`` smallest hashes of a three-word shingle all agree, in
+    any of ``TRIES`` tries: 96% of those with 80% of their shingles in common, 0.1% of those with 10%.
     """
-    for seed in (1, 2):
-        smallest = F.array_min(F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(F.lit(seed), word)))
-        sample = sample.groupBy("toxic", smallest.alias("smallest")).agg(F.min("text").alias("text")).drop("smallest")
-    return sample
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            row, keys = shingles(split_words(part.column("text"), fold_case=True), 3, part.num_rows)
+            there, first = np.unique(row, return_index=True)
+            prints = np.zeros((part.num_rows, TRIES), np.uint64)
+            for k in range(TRIES * TOGETHER if len(there) else 0):
+                smallest = np.minimum.reduceat(mix64(keys ^ mix64(np.array([k + 1]))[0]), first)
+                prints[there, k // TOGETHER] = mix64(prints[there, k // TOGETHER] + smallest)
+            found = pa.array(list(prints.view(np.int64)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("text"), part.column("toxic"), found], ["text", "toxic", "prints"])
+
+    texts = sample.mapInArrow(run, "text string, toxic int, prints array<long>").withColumn("id", F.xxhash64("text")).checkpoint()
+    left = texts.select("toxic", "id", "prints")
+    for k in range(TRIES):
+        left = left.groupBy("toxic", F.col("prints")[k]).agg(F.min(F.struct("id", "prints")).alias("one")).select("toxic", "one.*")
+    return texts.join(left, ["toxic", "id"], "left_semi").select("text", "toxic").distinct()
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from starmart.llm.toxicity import clause_features, document_toxicity, fit, read_clause, score
@@ -36,6 +38,16 @@ def test_odd_rows(spark):
     assert score(docs.limit(0), fit(docs.limit(0), labels)).collect() == []
 
 
+def test_texts_that_only_share_common_words_all_count(spark):
+    # Made-up texts: the same frequent words everywhere, an invented insult in the toxic ones.
+    rng = random.Random(4)
+    common = "the of and to in is it that was for on with as are be at this have from or one had by but".split()
+    rows = [(i, f"{' '.join(rng.sample(common, len(common)))} {'glorpish' if i % 4 == 0 else 'pleasant'}", None) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    learned = dict(fit(spark.createDataFrame(rows, SCHEMA), labels).beginnings)
+    assert any("glorpish".startswith(b.strip()) for b in learned)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     out = document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
