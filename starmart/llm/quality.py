@@ -1,10 +1,12 @@
 """Quality rules: fixed limits on repetition and length, then robust multivariate outliers.
 
-Per language and source, a minimum-covariance-determinant estimate describes ordinary documents:
-starting from those that pass the fixed limits, the half to three quarters closest to the current
-centre are averaged again and again, so odd documents stop shaping the centre and spread. A
-document whose transformed statistics lie too far from its group's centre is rejected. All
-estimates are grouped sums over narrow rows; a group of any size is summed before it is shuffled.
+Per language and source, a minimum-covariance-determinant estimate describes ordinary documents.
+Of those that pass the fixed limits, the half closest to the current centre is averaged again and
+again, from several starts, and the half with the smallest covariance determinant is kept. So odd
+documents shape neither centre nor spread while they are fewer than half. All documents near that
+centre then give the final estimate, and one whose transformed statistics lie too far from it is
+rejected. All estimates are grouped sums over narrow rows; a group of any size is summed before it
+is shuffled.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 BLANK = " \t\n\v\f\r"
 
 #: Share of a group that shapes its estimate.
-CORE = 0.75
-#: Averaging rounds.
-ROUNDS = 4
+CORE = 0.5
+#: Averaging rounds of every start; the best one goes on until its determinant stops falling.
+ROUNDS = 3
 #: A core covariance times this estimates that of all ordinary documents (normal data, five statistics).
-CONSISTENCY = 1.4
+CONSISTENCY = 1.9
+#: The squared distance within which documents shape the final estimate: 97.5% of normal data, and the factor for these.
+NEAR, NEAR_CONSISTENCY = 12.8, 1.06
 #: The squared distance beyond which a document is rejected.
 CUTOFF = 60.0
 #: Documents' worth of weight that the estimate over all groups has in each group's own.
@@ -94,12 +98,23 @@ SIZE = len(LEAST_SPREAD)
 _PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
 
 
-def _estimates(core: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group's core, drawn towards those of all groups."""
+def _starts(rows: DataFrame) -> DataFrame:
+    """First cores, numbered by ``start``: whole groups, what lies near all medians, and both halves by each statistic."""
+    x = [F.col("x")[i] for i in range(SIZE)]
+    quartiles = rows.groupBy("group").agg(*(F.percentile_approx(v, [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, v in enumerate(x)))
+    low, middle, high = ([F.col(f"q{i}")[k] for i in range(SIZE)] for k in range(3))
+    near = reduce(Column.__and__, (F.abs(v - m) <= b - a + s for v, a, m, b, s in zip(x, low, middle, high, LEAST_SPREAD, strict=True)))
+    cores = [F.lit(True), near, *(v <= m for v, m in zip(x, middle, strict=True)), *(v >= m for v, m in zip(x, middle, strict=True))]
+    start = F.explode(F.array_compact(F.array(*(F.when(c, F.lit(k)) for k, c in enumerate(cores)))))
+    return rows.join(quartiles, "group").select("group", "x", start.alias("start"))
+
+
+def _estimates(core: DataFrame, consistency: float = CONSISTENCY) -> DataFrame:
+    """Centre, inverse covariance and log determinant of each group's core by start, drawn towards those of all groups."""
     x = [F.col("x")[i] for i in range(SIZE)]
     sums = [F.count(F.lit(1)).alias("n"), F.array(*(F.sum(v) for v in x)).alias("s"), F.array(*(F.sum(x[i] * x[j]) for i, j in _PAIRS)).alias("q")]
-    groups = core.groupBy("group").agg(*sums)
-    whole = core.agg(*(c.alias(f"all_{n}") for c, n in zip(sums, "nsq", strict=True)))
+    groups = core.groupBy("group", "start").agg(*sums)
+    whole = core.groupBy("start").agg(*(c.alias(f"all_{n}") for c, n in zip(sums, "nsq", strict=True)))
 
     def moments(n: float, s: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         square = np.zeros((SIZE, SIZE))
@@ -110,40 +125,61 @@ def _estimates(core: DataFrame) -> DataFrame:
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centres, inverses = [], []
+            centres, inverses, determinants = [], [], []
             for r in batch.to_pylist():
                 mean, spread = moments(r["n"], np.array(r["s"]), np.array(r["q"]))
                 all_mean, all_spread = moments(r["all_n"], np.array(r["all_s"]), np.array(r["all_q"]))
                 own = r["n"] / (r["n"] + SHARED_WEIGHT)
                 spread = own * spread + (1 - own) * all_spread
-                spread = CONSISTENCY * spread + np.diag(np.square(LEAST_SPREAD))
+                spread = consistency * spread + np.diag(np.square(LEAST_SPREAD))
                 inverse = np.linalg.inv(spread)
                 centres.append(own * mean + (1 - own) * all_mean)
                 inverses.append([inverse[i, j] * (1 if i == j else 2) for i, j in _PAIRS])
+                determinants.append(float(np.linalg.slogdet(spread)[1]))
+            vectors = (pa.array(v, pa.list_(pa.float64())) for v in (centres, inverses))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), pa.array(centres, pa.list_(pa.float64())), pa.array(inverses, pa.list_(pa.float64()))],
-                ["group", "centre", "inverse"],
+                [batch.column("group"), batch.column("start"), *vectors, pa.array(determinants, pa.float64())],
+                ["group", "start", "centre", "inverse", "determinant"],
             )
 
-    return groups.join(F.broadcast(whole)).mapInArrow(solve, "group long, centre array<double>, inverse array<double>")
+    schema = "group long, start int, centre array<double>, inverse array<double>, determinant double"
+    return groups.join(F.broadcast(whole), "start").mapInArrow(solve, schema)
 
 
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distances of all rows; groups without a core have none."""
+    """Squared Mahalanobis distances of all rows, for every start; groups without a core have none."""
     away = [F.col("x")[i] - F.col("centre")[i] for i in range(SIZE)]
     total = reduce(Column.__add__, (F.col("inverse")[k] * away[i] * away[j] for k, (i, j) in enumerate(_PAIRS)))
-    return rows.join(estimates, "group", "left").withColumn("distance", total).drop("centre", "inverse")
+    return rows.join(estimates, "group", "left").withColumn("distance", total).drop("centre", "inverse", "determinant")
 
 
 def _core(rows: DataFrame) -> DataFrame:
-    """The closest rows of each group, as many as its share ``CORE`` and what ties with the last in a fine histogram."""
+    """The closest rows of each group and start, as many as the share ``CORE`` and what ties with the last in a fine histogram."""
     binned = rows.withColumn("bin", F.floor(F.log2(F.col("distance") + 1e-3) * 32))
-    order = Window.partitionBy("group").orderBy("bin")
-    counts = binned.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("group", "start").orderBy("bin")
+    counts = binned.groupBy("group", "start", "bin").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(order) - F.col("n")
-    all_of = F.sum("n").over(Window.partitionBy("group"))
-    last = counts.withColumn("in_core", before < CORE * all_of).where("in_core").groupBy("group").agg(F.max("bin").alias("last"))
-    return binned.join(last, "group").where("bin <= last")
+    all_of = F.sum("n").over(Window.partitionBy("group", "start"))
+    last = counts.withColumn("in_core", before < CORE * all_of).where("in_core").groupBy("group", "start").agg(F.max("bin").alias("last"))
+    return binned.join(last, ["group", "start"]).where("bin <= last")
+
+
+def _ordinary(rows: DataFrame) -> DataFrame:
+    """The final estimate of each group: that of all rows near the core with the smallest determinant."""
+    rows = rows.select("group", "x")
+    found = _estimates(_starts(rows)).checkpoint()
+    for _ in range(ROUNDS):
+        found = _estimates(_core(_distances(rows, found))).checkpoint()
+    of_best = F.min_by(F.struct("centre", "inverse", "determinant"), F.struct("determinant", "start")).alias("best")
+    best = found.groupBy("group").agg(of_best).select("group", F.lit(0).alias("start"), "best.*").checkpoint()
+    total = best.agg(F.sum("determinant")).first()[0]
+    while total is not None:
+        after = _estimates(_core(_distances(rows, best))).checkpoint()
+        lower = after.agg(F.sum("determinant")).first()[0]
+        if lower > total - 0.01:
+            break
+        best, total = after, lower
+    return _estimates(_distances(rows, best).where(F.col("distance") <= NEAR), NEAR_CONSISTENCY)
 
 
 def quality_verdicts(
@@ -160,11 +196,9 @@ def quality_verdicts(
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumn("x", F.array(*_vector())).checkpoint()
-    core = passed = rows.where(~F.col("base_failed"))
-    for _ in range(ROUNDS):
-        core = _core(_distances(passed, _estimates(core).checkpoint()))
+    estimates = _ordinary(rows.where(~F.col("base_failed")))
     far = F.coalesce(F.col("distance") > CUTOFF, F.lit(False))
-    return _distances(rows, _estimates(core)).withColumn("kept", ~F.col("base_failed") & ~far).drop("x", "group")
+    return _distances(rows, estimates).withColumn("kept", ~F.col("base_failed") & ~far).drop("x", "group", "start")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,23 @@ def test_junk_goes_and_prose_stays(spark):
     assert quality_verdicts(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_junk_goes_where_it_is_nearly_half_of_a_group(spark):
+    rng = random.Random(3)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(n)]
+
+    # Made-up groups with 30% and 45% symbol junk.
+    rows = []
+    for source, junk in (("a", 300), ("b", 450)):
+        for i in range(1000):
+            text = words(rng.randrange(40, 900))
+            rows.append((len(rows), " ".join(f"{w}###$$$" for w in text) if i < junk else " ".join(text), "en", source, str(i < junk), None))
+    kept = {r.doc_id for r in quality_verdicts(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert not [r[0] for r in rows if r[4] == "True" and r[0] in kept]
+    assert len(kept) >= 0.99 * 1250
+
+
 def test_whole_corpus(spark, data_root):
     texts = dict(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect())
     out = document_quality(spark, f"{data_root}/sf0.01").collect()
