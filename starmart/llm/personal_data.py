@@ -31,10 +31,18 @@ CERTAIN = {
 }
 POSSIBLE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[A-Za-z0-9-]{1,63}){1,6}",
-    "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
+    "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\.|\[\.\]|\(\.\))[0-9]{1,3}){3}(?![0-9])"
+    r"|(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![0-9A-Za-z:])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9.+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
+#: Every run of 7 to 15 digits with usual separators, as far as it goes: numbers are grouped differently in each country.
+ANY_PHONE = r"(?<![0-9+])[+(]?[0-9](?:[\x20()./-]{0,3}+[0-9]){6,14}(?![0-9])"
+#: Runs of digits that are dates, decimal numbers or addresses of machines in any context.
+NO_PHONE = (
+    r"^(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}(?:$|\x20)|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}(?:$|\x20)"
+    r"|^(?:0|[1-9][0-9]*)\.[0-9]+$|^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
+)
 
 #: Characters before a candidate in which its context is looked for.
 CONTEXT = 24
@@ -122,7 +130,13 @@ def _features(kind: str, match: Column, before: Column) -> list[Column]:
         "card": r"card|visa|master|credit|karte|tarjeta|carte",
         "phone": r"phone|call|tel|mobile|fax|contact|ruf|llam|appel",
     }[kind]
+    valid = _passes(kind, match)
+    if kind == "ip":
+        valid = F.when(match.contains(":"), True).otherwise(_passes(kind, F.regexp_replace(match, r"[\[\]()]", "")))
     other = r"order|invoice|isbn|version|release|serial|item|part|ref|ticket|section|build|no\."
+    is_other = F.regexp_like(before, F.lit(other))
+    if kind == "phone":
+        is_other |= F.regexp_like(match, F.lit(NO_PHONE))
     return [
         c.cast("double")
         for c in (
@@ -131,20 +145,26 @@ def _features(kind: str, match: Column, before: Column) -> list[Column]:
             F.length(F.regexp_replace(match, r"[^\x20().-]", "")),
             luhn(digits),
             F.regexp_like(match, F.lit(r"[+(@]")),
-            _passes(kind, match),
+            valid,
             F.regexp_like(before, F.lit(named)),
-            F.regexp_like(before, F.lit(other)),
+            is_other,
+            F.regexp_like(match, F.lit(r"^\(?0")),
         )
     ]
 
 
 #: Per kind, formats of personal data and of look-alikes. N stands for a digit, C for one that makes the digits pass the
-#: card checksum. The words are made up.
+#: card checksum. What stands before a bar is the context, for look-alikes that no context makes personal. The words are made up.
 EXAMPLES = {
     "email": (["ann.NN@mail.example.com", "bob (at) example (dot) org", "x.y[at]example.com"], ["vN@N.N", "N @ N.NN", "N@N.N"]),
-    "ip": (["NN.NN.NN.NN", "1NN.1NN.NN.N", "1N.NN.1NN.1NN"], ["9NN.NN.NN.NN", "N.N.N.N", "3NN.4NN.N.N"]),
+    "ip": (["NN.NN.NN.NN", "1NN.1NN.NN.N", "1N.NN.1NN.1NN", "1N[.]NN[.]1NN[.]N", "20NN:dbN::N", "feNN::NNN:NNff:feNN:NNNN", "20NN:dbN:N:N:N:N:N:NN"], ["9NN.NN.NN.NN", "N.N.N.N", "3NN.4NN.N.N", "N::N", "NN:NN:NN:NN:NN:NN:NN:NN"]),
     "card": (["NNNNNNNNNNNNNNNC", "NNNN NNNN NNNN NNNC", "NNNN-NNNN-NNNN-NNNC"], ["NNNNNNNNNNNNNNNN", "NNNN NNNN NNNN NNNN", "NNNN-NNNN-NNNN-NNNN"]),
-    "phone": (["(NNN) NNN-NNNN", "+N (NNN) NNN-NNNN", "NNN-NNN-NNNN", "+NN NNN NNN NNNN"], ["NNN NNN NNNN", "NNN.NNN.NNNN", "NNN-NNN-NNNN"]),
+    "phone": (
+        ["(NNN) NNN-NNNN", "+N (NNN) NNN-NNNN", "NNN-NNN-NNNN", "+NN NNN NNN NNNN", "0NN NNNNNNNN", "0NNN NNNNNNN", "0NNN/NNNNNN", "0N NN NN NN NN"]
+        + ["0N.NN.NN.NN.NN", "NNN NNN NNN", "0NN NNNN NNNN", "NNNNNNNNNN", "0NNNNNNNNNN", "NNN-NNNN", "(0NN) NNNNNNN"],
+        ["NNN NNN NNNN", "NNN.NNN.NNNN", "NNN-NNN-NNNN", "NNNNNNN", "NNNNNNNNNN", "0NNNNNNNNN", "0NN NNNNNNNN", "0N NN NN NN NN", "NNN NNN NNN", "NNN-NNNN"]
+        + [f"{before}|{form}" for before in ("call ", "tel. ") for form in ("20NN-0N-1N", "1N.0N.20NN", "N.NNNNNNNN", "1NN.1NN.NN.NN")],
+    ),
 }
 BEFORE = {
     "email": ["mail ", "contact: ", "write to ", "and ", ""],
@@ -165,6 +185,8 @@ def _examples(spark: SparkSession, kind: str, size: int = 1200) -> DataFrame:
     label = (F.col("id") % 2).cast("double")
     form = F.when(label == 1, drawn(good, 1)).otherwise(drawn(bad, 2))
     before = F.when(label == 1, drawn(BEFORE[kind], 3)).otherwise(drawn(BEFORE_OTHERS + ["and "], 4))
+    before = F.when(form.contains("|"), F.substring_index(form, "|", 1)).otherwise(before)
+    form = F.substring_index(form, "|", -1)
     letters = F.transform(F.split("form", ""), lambda c, i: F.when(c == "N", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string")).otherwise(c))
     text = F.col("filled")
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: luhn(F.concat(_digits(text), d.cast("string"))))[0]
@@ -223,7 +245,10 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     certain, added = [], []
     for k, kind in enumerate(KINDS):
         certain.append(spans(F.filter(matches(body, CERTAIN[kind]), _checked(kind)), k))
-        added.append(spans(F.filter(matches(body, POSSIBLE[kind]), selected(kind)), k))
+        possible = matches(body, POSSIBLE[kind])
+        if kind == "phone":
+            possible = F.concat(possible, matches(body, ANY_PHONE))
+        added.append(spans(F.filter(possible, selected(kind)), k))
     found = docs.withColumn("certain", F.concat(*certain))
     return found.withColumn("spans", F.array_sort(F.array_union("certain", F.concat(*added))))
 

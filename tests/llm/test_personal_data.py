@@ -63,6 +63,18 @@ def test_added_spans(spark):
     assert got[3] == [("email", "bob (at) example (dot) org")]
 
 
+def test_numbers_of_many_countries(spark):
+    # Made-up numbers and addresses, and look-alikes.
+    numbers = ["030 12345678", "0171 2345678", "06 12 34 56 78", "912 345 678", "020 7946 0958", "5551234567"]
+    addresses = ["2001:db8::7", "10[.]20[.]130[.]4"]
+    others = ["order 5551234567", "serial 030 12345678", "call 2024-05-17", "tel. 3.14159265", "part 912 345 678"]
+    texts = [f"Tel. {n}, ask for Ann" for n in numbers] + [f"login from host {a} failed" for a in addresses] + others
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(KINDS[s.kind], texts[r.doc_id][s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
+    wanted = [[("phone", n)] for n in numbers] + [[("ip", a)] for a in addresses] + [[] for _ in others]
+    assert [got[i] for i in range(len(texts))] == wanted
+
+
 def test_whole_corpus(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     for row in find_personal_data(docs).collect():
