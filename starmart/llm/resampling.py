@@ -97,10 +97,13 @@ def gains(corpus: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> np.nd
 
 
 def weigh(docs: DataFrame, gain: np.ndarray, text: str = "text", longest: int = 1) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_features`` and ``weight``, the floored mean gain of its features (0 without any)."""
+    """``docs`` with ``n_words``, ``n_features`` and ``weight`` in place of ``text``.
+
+    ``weight`` is the floored mean gain of a text's features, 0 without any.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(gain)
     added = ["n_words", "n_features", "weight"]
-    schema = docs.select("*", *[F.lit(0).cast("long").alias(c) for c in added]).schema
+    schema = docs.drop(text).select("*", *[F.lit(0).cast("long").alias(c) for c in added]).schema
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = shared.value
@@ -122,7 +125,8 @@ def weigh(docs: DataFrame, gain: np.ndarray, text: str = "text", longest: int =
                 np.add.at(n, row, 1)
                 np.add.at(total, row, gain[bucket])
             columns = [pa.array(c, pa.int64()) for c in (n_words, n, total // np.maximum(n, 1))]
-            yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
+            others = part.drop_columns([text])
+            yield pa.RecordBatch.from_arrays([*others.columns, *columns], [*others.schema.names, *added])
 
     return docs.mapInArrow(weighed, schema)
 
@@ -154,7 +158,7 @@ def resample(
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     gain = gains(bucket_counts(docs, "text", longest, buckets), bucket_counts(target, text, longest, buckets), buckets)
-    scored = weigh(docs, gain, "text", longest).drop("text")
+    scored = weigh(docs, gain, "text", longest)
     scored = scored.withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)).withColumn("lower", -F.col("score")).checkpoint()
     able = scored.where(F.col("n_words") >= least_words)
     drawn = able.count() * percent // 100

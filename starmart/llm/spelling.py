@@ -21,7 +21,7 @@ from starmart.llm.crc import crc32
 from starmart.llm.words import mix64, slices, text_buffers
 
 #: Symbols that letters are hashed to. More make longer lists and fewer pairs to verify.
-SYMBOLS = 8
+SYMBOLS = 12
 #: A word leans on a near one that is at least so many times as frequent.
 TIMES = 10
 #: Bytes of words whose forms are listed at once.
@@ -89,70 +89,79 @@ def _without(word: str, number: int) -> str:
 
 
 def neighbourhood(words: pa.Array, symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's reduced form as a hash; then word number and hash of all forms within one edit, itself included."""
+    """Each word's reduced form as a hash; then word number and hash of the forms one edit away.
+
+    Of two opposite edits one is listed: a symbol is deleted, not inserted, and replaced by a later one.
+    Of any two forms one edit apart, exactly one lists the other, and once.
+    """
     points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     reduced = mix64(points) % np.uint64(symbols) + np.uint64(1)
     length = pc.utf8_length(words).to_numpy().astype(np.int64)
     first = np.concatenate(([0], np.cumsum(length)))[:-1]
     own, of, forms = np.zeros(len(words), np.uint64), [], []
-    for n in np.unique(length):
+    for n in np.unique(length[length > 0]):
         number = np.flatnonzero(length == n)
         grid = reduced[first[number][:, None] + np.arange(n)]
-        # A form hashes to the sum of symbol x key of its place: edits shift what follows by one place.
-        place = mix64(np.arange(n + 1) + 77) | np.uint64(1)
-        ahead = np.concatenate((np.zeros((len(number), 1), np.uint64), np.cumsum(grid * place[:n], axis=1, dtype=np.uint64)), axis=1)
-        after = np.cumsum((grid * place[1:])[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]  # moved one place on
-        after = np.concatenate((after, np.zeros((len(number), 1), np.uint64)), axis=1)
-        back = np.concatenate((np.zeros((len(number), 1), np.uint64), grid[:, 1:] * place[: n - 1]), axis=1)
-        back = np.cumsum(back[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]  # moved one place back, from here on
-        back = np.concatenate((back[:, 1:], np.zeros((len(number), 1), np.uint64)), axis=1)
-        own[number] = ahead[:, -1]
-        found = [ahead[:, -1:]]
-        use = [np.ones((len(number), 1), dtype=bool)]
-        # Of edits with equal results, one is listed: a symbol of a run goes or comes at the run's end.
-        following = np.concatenate((grid[:, 1:], np.zeros((len(number), 1), np.uint64)), axis=1)
-        found.append(ahead[:, :-1] + back)
-        use.append(grid != following)
-        whole = np.concatenate((grid, np.zeros((len(number), 1), np.uint64)), axis=1)
-        for s in range(1, symbols + 1):
-            symbol = np.uint64(s)
-            found.append(ahead[:, -1:] + (symbol - grid) * place[:n])
-            use.append(grid != symbol)
-            found.append(ahead + symbol * place + after)
-            use.append(whole != symbol)
+        # A form hashes to the sum of symbol x key of its place, so without a symbol all later ones move up.
+        place = mix64(np.arange(n) + 77) | np.uint64(1)
+        own[number] = whole = (grid * place).sum(axis=1, dtype=np.uint64)
+        moved = grid[:, 1:] * (place[1:] - place[:-1])
+        moved = np.cumsum(moved[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]
+        moved = np.concatenate((moved, np.zeros((len(number), 1), np.uint64)), axis=1)
+        found = [whole[:, None] - grid * place - moved]
+        use = [np.concatenate((grid[:, 1:] != grid[:, :-1], np.ones((len(number), 1), dtype=bool)), axis=1)]
+        for more in range(1, symbols):
+            found.append(whole[:, None] + np.uint64(more) * place)
+            use.append(grid + np.uint64(more) <= symbols)
         found, use = np.concatenate(found, axis=1), np.concatenate(use, axis=1)
         of.append(np.repeat(number, use.sum(axis=1)))
         forms.append(found[use])
     if not of:
-        return own, np.zeros(0, np.int64), own
+        return own, np.zeros(0, np.int64), own[:0]
     return own, np.concatenate(of), np.concatenate(forms)
 
 
+def letter_sets(words: pa.Array) -> np.ndarray:
+    """Each word's letters as bits of one number: an edit changes two bits at most."""
+    points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
+    row = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy())
+    sets = np.zeros(len(words), np.uint64)
+    np.bitwise_or.at(sets, row, np.uint64(1) << (mix64(points + 5) % np.uint64(64)))
+    return sets.view(np.int64)
+
+
 def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     """All pairs of ``words`` one inserted, deleted or replaced character apart, both ways round.
 
-    ``words`` has a fixed ``id``, ``word`` and ``n``; the pairs have ``id``, ``near`` and ``near_n``. Lists hold
-    ids, not words, so that a very long word does not repeat for each of its forms.
+    ``words`` has a fixed ``id`` from 0, ``word`` and ``n``; the pairs have ``id``, ``near`` and ``near_n``. Lists
+    hold ids, not words, so that a very long word does not repeat for each of its forms.
     """
 
     def listed(whole: bool):
         def forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches, "word", PART_BYTES):
-                form, of, every_form = neighbourhood(part.column("word"), symbols)
-                ids = part.column("id")
+                word = part.column("word")
+                form, of, around = neighbourhood(word, symbols)
+                ids, letters = np.asarray(part.column("id")), letter_sets(word)
                 if whole:
-                    ids, form = ids.take(pa.array(of)), every_form
-                yield pa.RecordBatch.from_arrays([ids, pa.array(form.view(np.int64))], ["id", "form"])
+                    # Words of equal form find each other from both sides: negative ids tell them apart.
+                    ids, letters = np.concatenate((ids[of], ~ids)), np.concatenate((letters[of], letters))
+                    form = np.concatenate((around, form))
+                columns = [pa.array(ids), pa.array(letters), pa.array(form.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "letters", "form"])
 
         return forms
 
-    schema = "id long, form long"
+    schema = "id long, letters long, form long"
     left = words.select("id", "word").mapInArrow(listed(True), schema)
-    right = words.select("id", "word").mapInArrow(listed(False), schema).withColumnRenamed("id", "near_id")
-    pairs = left.join(right, "form").where("id != near_id").select("id", "near_id")
-    near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = pairs.join(near, "near_id").join(words.select("id", "word"), "id")
-    return pairs.where(F.levenshtein("word", "near", 1) == 1).select("id", "near", "near_n")
+    right = words.select("id", "word").mapInArrow(listed(False), schema)
+    right = right.select(F.col("id").alias("other"), F.col("letters").alias("others"), "form")
+    once = "(id >= 0 OR ~id < other) AND bit_count(letters ^ others) <= 2"
+    pairs = left.join(right.hint("shuffle_hash"), "form").where(once).selectExpr("IF(id < 0, ~id, id) AS id", "other")
+    one, two = (words.select(F.col("id").alias(i), F.col("word").alias(w), F.col("n").alias(n)) for i, w, n in (("id", "word", "n"), ("other", "near", "near_n")))
+    pairs = pairs.join(two, "other").join(one, "id").where(F.levenshtein("word", "near", 1) == 1)
+    ends = F.inline(F.array(F.struct("id", "near", "near_n"), F.struct(F.col("other").alias("id"), F.col("word").alias("near"), F.col("n").alias("near_n"))))
+    return pairs.select(ends)
 
 
 def variants(words: DataFrame, times: int = TIMES, symbols: int = SYMBOLS) -> DataFrame:

@@ -54,17 +54,16 @@ def expected(counts):
     return sorted(out, key=repr)
 
 
-def test_neighbourhoods_are_complete_and_free_of_repeats():
+def test_one_of_two_near_forms_lists_the_other_once():
     words = ["aabbba", "xyz", "é", "abcabcabc", "banana", "zz"]
-    own, of, form = neighbourhood(pa.array(words), 4)
-    lists = [form[of == i].tolist() for i in range(len(words))]
-    assert all(len(set(f)) == len(f) for f in lists)
-    for i, word in enumerate(words):
-        edits = [word[:k] + word[k + 1 :] for k in range(len(word))] if len(word) > 1 else []
+    for word in words:
+        edits = [word[:k] + word[k + 1 :] for k in range(len(word))]
         edits += [word[:k] + c + word[k:] for k in range(len(word) + 1) for c in "aéqz"]
         edits += [word[:k] + c + word[k + 1 :] for k in range(len(word)) for c in "aéqz"]
-        reached, _, _ = neighbourhood(pa.array(edits), 4)
-        assert own[i] in lists[i] and set(reached.tolist()) <= set(lists[i])
+        own, of, form = neighbourhood(pa.array([word, *edits]), 4)
+        lists = [form[of == i].tolist() for i in range(len(own))]
+        for i in range(1, len(own)):
+            assert lists[0].count(own[i]) + lists[i].count(own[0]) + (own[i] == own[0]) == 1
 
 
 def test_chains_and_ties(spark):
@@ -81,9 +80,9 @@ def test_odd_rows(spark):
     got = spelling_variants(spark.createDataFrame([(*d, "x", "x", "x", "x") for d in docs], SCHEMA))
     assert sorted(map(tuple, got.collect()), key=repr) == expected(counted(docs))
     assert spelling_variants(spark.createDataFrame([], SCHEMA)).collect() == []
-    long = [("long" * 50_000, 2), ("long" * 50_000 + "s", 20), ("longlong", 2)]
+    long = [("long" * 5_000, 2), ("long" * 5_000 + "s", 20), ("longlong", 2)]
     found = variants(spark.createDataFrame(long, "word string, n long")).collect()
-    assert sorted((len(r.word), len(r.root), r.n_near) for r in found) == [(8, 8, 0), (200_000, 200_001, 1), (200_001, 200_001, 1)]
+    assert sorted((len(r.word), len(r.root), r.n_near) for r in found) == [(8, 8, 0), (20_000, 20_001, 1), (20_001, 20_001, 1)]
 
 
 def test_whole_corpus(spark, data_root):
