@@ -31,8 +31,11 @@ def _with_surrogate_ids(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     return out
 
 
-def resolve_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Staged orders whose maker, product and customer keys all match: the fact candidates."""
+def resolve_keys(staged: DataFrame, dims: dict[str, DataFrame], keep: list[str] | None = None) -> DataFrame:
+    """Staged orders whose maker, product and customer keys all match: the fact candidates.
+
+    ``keep`` names staged columns to carry along.
+    """
     s = _with_surrogate_ids(staged, dims)
     ok = F.col(_sk(CRAFTSMAN)).isNotNull() & F.col(_sk(PRODUCT)).isNotNull() & F.col(
         _sk(CUSTOMER)
@@ -46,6 +49,7 @@ def resolve_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "order_completion_date",
         "order_status",
         "ingested_at",
+        *(keep or []),
     )
 
 
