@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN_LOG_SCHEMA = T.StructType(
@@ -60,6 +61,11 @@ class TableStore:
             return []
         return sorted({r[0] for r in log.select("run_id").distinct().collect()})
 
+    def load_time(self, run_id: str) -> dt.datetime:
+        """The load time of a committed run."""
+        log = self._log("_runs", RUN_LOG_SCHEMA)
+        return log.where(F.col("run_id") == run_id).agg(F.max("load_ts")).first()[0]
+
     def base_run(self, run_id: str) -> str | None:
         """The latest committed run before ``run_id``: the state a run starts from."""
         earlier = [r for r in self.committed_runs() if r < run_id]
