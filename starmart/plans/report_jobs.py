@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import report_period
 from starmart.operators import incremental, quality, report
+from starmart.plans.publishing import describe_load_log, publish_reports
 from starmart.plans.reporting import (
     REPORT_TABLE,
     current_report,
@@ -180,3 +183,26 @@ def export_fact_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
     return spark.read.schema(schema).parquet(store.path("f_order_by_month", wh.run_id))
 
+
+def publish_reports_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse once, publish all monthly reports from it, and total each: they must agree."""
+    store, _wh = _full_star(spark, folder)
+    tables = publish_reports(TableStore(spark, store.root))
+    describe_load_log(store, store.root.rsplit("/", 1)[-1].replace("-", "_") + "_load_log")
+    measures = {
+        "customer_report": ("count_order", "customer_money"),
+        "craftsman_report": ("count_order", "sales_money"),
+        "category_report": ("orders", "revenue"),
+        "platform_report": ("orders", "gross_money"),
+    }
+    totals = [
+        tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("rows"),
+            F.count_distinct("report_period").alias("periods"),
+            F.coalesce(F.sum(orders), F.lit(0)).cast("long").alias("orders"),
+            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(25,2)").alias("money"),
+        )
+        for name, (orders, money) in measures.items()
+    ]
+    return reduce(DataFrame.unionByName, totals)
