@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edge lists up to this length (16 MB) are worked on in one task, which saves all shuffles of a round.
+IN_ONE_TASK = 1_000_000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``(a, b)`` edges of orderable nodes.
 
@@ -31,20 +35,20 @@ def components(edges: DataFrame) -> DataFrame:
     )
     state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before = edges.agg(state).first()[0]
+
+    def ends(*pairs: tuple[str, str]) -> F.Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+
     while before[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        if before[0] <= IN_ONE_TASK:
+            edges = edges.coalesce(1)
+        both = edges.select(ends(("a", "b"), ("b", "a")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.where(F.col("b") > F.col("a")).join(lowest, "a")
         edges = larger.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = edges.join(lowest, "a")
-        edges = (
-            smaller.where(F.col("b") != F.col("low"))
-            .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(lowest.select("a", F.col("low").alias("b")))
-            .distinct()
-            .checkpoint()
-        )
+        smaller = edges.join(lowest, "a").select(ends(("b", "low"), ("a", "low")))
+        edges = smaller.where(F.col("a") != F.col("b")).distinct().checkpoint()
         after = edges.agg(state).first()[0]
         if after == before:
             break
