@@ -30,7 +30,7 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Encoded pieces, and pairs of tokens, that a worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 50_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -71,11 +71,6 @@ class Vocabulary(dict):
         longest_first = sorted(self.added, key=len, reverse=True)
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
         self.pieces = regex.compile(PIECES)
-        held = {int(i): t.encode("latin-1") for i, t in zip(self.ids, self.texts, strict=True)}
-        held |= {i: t.encode() for t, i in self.added.items()}
-        spelled = [held.get(i, b"") for i in range(max(held) + 1)]
-        self.offsets = np.concatenate(([0], np.cumsum([len(t) for t in spelled])))
-        self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives just these two tokens.
@@ -144,6 +139,16 @@ def _vocabulary(source: str) -> Vocabulary:
     return Vocabulary(source)
 
 
+@lru_cache(maxsize=2)
+def _spelling(source: str) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens in order of their ids, after the offsets where each begins."""
+    data, letters = json.loads(source), _byte_letters()
+    held = {i: bytes(map(letters.__getitem__, name)) for name, i in data["model"]["vocab"].items() if letters.keys() >= set(name)}
+    held |= {t["id"]: t["content"].encode() for t in data.get("added_tokens") or []}
+    spelled = [held.get(i, b"") for i in range(max(held) + 1)]
+    return np.concatenate(([0], np.cumsum([len(t) for t in spelled]))), np.frombuffer(b"".join(spelled), np.uint8)
+
+
 def _source(spark: SparkSession, tokenizer: str):
     """The tokenizer file as a broadcast: tasks never open the driver's path."""
     with open(tokenizer, encoding="utf-8") as file:
@@ -178,8 +183,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     source = _source(encoded.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(source.value)
-        offsets, spelling = vocabulary.offsets, vocabulary.spelling
+        offsets, spelling = _spelling(source.value)
         for batch in batches:
             column = batch.column("ids")
             for first in range(0, batch.num_rows, 500):

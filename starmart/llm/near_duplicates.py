@@ -158,6 +158,9 @@ def near_duplicate_groups(
             )
 
     sets = docs.where(F.col("doc_id").isNotNull()).mapInArrow(tokens, "doc_id long, tokens array<long>").checkpoint()
+    # All that reads the tables is written by now; the driver need not keep them.
+    counted.destroy()
+    in_pairs.destroy()
     first, second = (sets.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     links = (

@@ -22,10 +22,11 @@ from pyspark.sql.window import Window
 #: Vectors that the tree is fitted on, on average at most.
 SAMPLE = 20_000
 BRANCHES = 8
-#: Sampled vectors below which a node is not split further.
-LEAF = 40
+#: A node with less than one in so many sampled vectors is not split further: the number of leaves, and
+#: with it the visits of a query, does not grow with the sample.
+LEAVES = 64
 #: Share of true neighbours that the visited leaves must hold on the sample.
-RECALL = 0.97
+RECALL = 0.95
 #: Vectors, and queries, that meet in one group.
 BLOCK = 4096
 
@@ -44,9 +45,9 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def grow(points: np.ndarray, leaves: list[Node]) -> Node:
-    """Split unit vectors by k-means again and again until nodes are small or hold one direction only."""
-    if len(points) > LEAF and (points != points[0]).any():
+def grow(points: np.ndarray, leaves: list[Node], least: int) -> Node:
+    """Split unit vectors by k-means again and again until nodes hold ``least`` or one direction only."""
+    if len(points) > least and (points != points[0]).any():
         rng = np.random.default_rng(len(points))
         distinct = np.unique(points, axis=0)
         centres = distinct[rng.choice(len(distinct), min(BRANCHES, len(distinct)), replace=False)]
@@ -58,7 +59,7 @@ def grow(points: np.ndarray, leaves: list[Node]) -> Node:
         nearest = (points @ centres.T).argmax(axis=1)
         used = np.unique(nearest)
         if len(used) > 1:
-            return Node(centres[used], [grow(points[nearest == k], leaves) for k in used])
+            return Node(centres[used], [grow(points[nearest == k], leaves, least) for k in used])
     leaves.append(Node(leaf=len(leaves)))
     return leaves[-1]
 
@@ -106,19 +107,22 @@ def _usable(vector: Column, size: int) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0) & (F.size(vector) == size), F.lit(False))
 
 
-def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """Per query, its k nearest of one block; ties go to smaller ids, so scores are computed alike for all."""
-    lengths, units = np.sqrt((vectors * vectors).sum(axis=1)), _unit(vectors)
-    out = []
-    for query, query_id, rough in zip(queries, query_ids.tolist(), _unit(queries) @ units.T, strict=True):
-        rough[ids == query_id] = -2
-        best = min(k, len(ids))
-        worst = np.partition(rough, len(ids) - best)[len(ids) - best]
-        near = np.flatnonzero((rough >= worst - 1e-9) & (rough > -1.5))
-        scores = (vectors[near] * query).sum(axis=1) / (lengths[near] * np.sqrt((query * query).sum()))
-        order = np.lexsort((ids[near], -scores))[:k]
-        out += [(query_id, int(ids[near[i]]), float(scores[i])) for i in order]
-    return out
+def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query id, id and score of each query's k nearest of one block; ties go to smaller ids, so scores are computed alike for all."""
+    lengths, own = np.sqrt((vectors * vectors).sum(axis=1)), np.sqrt((queries * queries).sum(axis=1))
+    rough = _unit(queries) @ _unit(vectors).T
+    rough[query_ids[:, None] == ids] = -2
+    best = min(k, len(ids))
+    worst = np.partition(rough, len(ids) - best, axis=1)[:, len(ids) - best]
+    query, near = np.nonzero((rough >= worst[:, None] - 1e-9) & (rough > -1.5))
+    scores = np.empty(len(near))
+    for first in range(0, len(near), BLOCK):  # many vectors may tie
+        q, v = query[first : first + BLOCK], near[first : first + BLOCK]
+        scores[first : first + BLOCK] = (vectors[v] * queries[q]).sum(axis=1) / (lengths[v] * own[q])
+    order = np.lexsort((ids[near], -scores, query))
+    in_turn = query[order]
+    order = order[np.arange(len(order)) - np.searchsorted(in_turn, in_turn) < k]
+    return query_ids[query[order]], ids[near[order]], scores[order]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -139,10 +143,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, vec_id:
     rows = rows.where(_usable(F.col("embedding"), common["size"]))
     share = min(1.0, SAMPLE / common["count"])
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("vec_id")
-    points = np.array([r.embedding for r in sample.select("embedding").collect()]).reshape(-1, common["size"])
+    points = np.asarray(sample.select("embedding").toArrow().column(0).combine_chunks().flatten()).reshape(-1, common["size"])
     points = _unit(points) if len(points) else np.eye(1, common["size"])
     leaves: list[Node] = []
-    root = grow(points, leaves)
+    root = grow(points, leaves, max(len(points) // LEAVES, BRANCHES))
     visits = calibrate(root, points, k)
     tree = spark.sparkContext.broadcast(root)
 
@@ -188,12 +192,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, vec_id:
     def search(table: pa.Table) -> pa.Table:
         ids, asks = np.asarray(table.column("vec_id")), np.asarray(table.column("asks"))
         points = np.asarray(table.column("embedding").combine_chunks().flatten()).reshape(len(ids), -1)
-        query_ids, queries, out = ids[asks], points[asks], []
-        if len(query_ids) and not asks.all():
+        query_ids, queries, out = ids[asks], points[asks], [(ids[:0], ids[:0], np.zeros(0))]
+        if not asks.all():
             for first in range(0, len(query_ids), 256):
-                out += _nearest(queries[first : first + 256], query_ids[first : first + 256], points[~asks], ids[~asks], k)
-        columns = list(zip(*out, strict=True)) or [[], [], []]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
+                out.append(_nearest(queries[first : first + 256], query_ids[first : first + 256], points[~asks], ids[~asks], k))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     pairs = both.groupBy("leaf", "block", "part").applyInArrow(search, found)
