@@ -1,9 +1,10 @@
 """Toxicity by a weighted grammar of clauses rather than by single words.
 
-Small finite-state transducers read the words of a clause: one finds insults and threats and gives
-them weights, others track a person addressed, a negation and reported speech. Composed into one
-machine, they tell in which reading each insult or threat stands: plain, aimed at someone, negated or reported. A
-document's score adds up its matched clauses, each reading with its own factor.
+Small finite-state transducers read the words of a clause: they track a person addressed, a negation,
+reported speech, and how much of a threat is there: an intent, a harmful act after it, and a person.
+Composed into one machine, they tell in which reading each insult stands (plain, aimed at someone,
+negated or reported) and where ordinary words make up a threat. A document's score adds up its
+matched clauses, each reading with its own factor.
 
 The insult vocabulary, as word beginnings with weights, and the factors are learned from labelled
 documents. At most ``SAMPLE`` labelled documents are used, chosen by a hash of their ids.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -42,26 +43,33 @@ INSULTS = dict.fromkeys("idiot moron stupid loser scum trash worthless pathetic
 THREATS = dict.fromkeys("kill hurt destroy punch strangle tuer frapper matar golpear töten schlagen".split(), 1.0)
 TARGETS = frozenset("you your yours u he she they him her them du dich dir dein ihr euch tu te toi vous ton votre tú ti usted ustedes".split())
 NEGATIONS = frozenset("not no never isn't aren't don't without nicht kein keine nie pas jamais sans nunca jamás sin".split())
+INTENTS = frozenset("will i'll we'll gonna going shall werde werden vais allons voy vamos".split())
+HARMS = frozenset(
+    "kill hurt destroy punch strangle beat stab shoot burn bleed smash crush choke suffer tuer frapper saigner brûler souffrir"
+    " matar golpear sangrar quemar sufrir töten schlagen verletzen bluten leiden".split()
+)
 REPORTS = frozenset("said says called wrote quoted claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
 
-READINGS = ("plain", "aimed", "negated", "reported")
+READINGS = ("plain", "aimed", "negated", "reported", "threat")
+#: Words as the grammar sees them: insult, target, negation, report, intent, harmful act, both harmful and insulting, other.
+SYMBOLS = "ITNRWHBO"
+#: The weight of a threat made of ordinary words.
+THREAT = 3.0
 #: Words over which a target or a negation reaches.
 REACH = 3
 WORD = re.compile(r"[^\W\d_](?:[^\W\d_]|['’](?=[^\W\d_]))*")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
-#: Characters around a match that its clause is read from, so that texts without punctuation stay linear.
-AROUND = 120
 
 
 def _fading(symbol: str) -> dict[tuple[int, str], int]:
     """A transducer whose state says for how many more words ``symbol`` still holds."""
-    moves = {(state, other): max(0, state - 1) for state in range(REACH + 1) for other in "ITNRO"}
+    moves = {(state, other): max(0, state - 1) for state in range(REACH + 1) for other in SYMBOLS}
     return moves | {(state, symbol): REACH for state in range(REACH + 1)}
 
 
 def _lasting(symbol: str) -> dict[tuple[int, str], int]:
     """A transducer that stays in state 1 from ``symbol`` to the end of the clause."""
-    return {(state, other): int(state or other == symbol) for state in (0, 1) for other in "ITNRO"}
+    return {(state, other): int(state or other == symbol) for state in (0, 1) for other in SYMBOLS}
 
 
 def compose(*machines: dict[tuple[int, str], int]) -> dict[tuple[tuple[int, ...], str], tuple[int, ...]]:
@@ -70,7 +78,7 @@ def compose(*machines: dict[tuple[int, str], int]) -> dict[tuple[tuple[int, ...]
     moves, left = {}, [start]
     while left:
         state = left.pop()
-        for symbol in "ITNRO":
+        for symbol in SYMBOLS:
             after = tuple(m[s, symbol] for m, s in zip(machines, state, strict=True))
             if (state, symbol) not in moves:
                 moves[state, symbol] = after
@@ -78,18 +86,26 @@ def compose(*machines: dict[tuple[int, str], int]) -> dict[tuple[tuple[int, ...]
     return moves
 
 
-GRAMMAR = compose(_fading("T"), _fading("N"), _lasting("R"))
+def _gathering() -> dict[tuple[int, str], int]:
+    """A transducer that gathers the parts of a threat in any order, but for the act, which follows the intent: 7 is a whole one."""
+    part = {"W": 1, "T": 2, "H": 4, "B": 4}
+    return {(state, s): state | (part.get(s, 0) if s not in "HB" or state & 1 else 0) for state in range(8) for s in SYMBOLS}
 
 
-def read_clause(symbols: list[str]) -> list[str]:
-    """The reading of each insult or threat (``I``) in a clause; T, N, R and O are targets, negations, reports and others."""
-    state, readings = (0, 0, 0), []
+GRAMMAR = compose(_fading("T"), _fading("N"), _lasting("R"), _gathering())
+
+
+def read_clause(symbols: Sequence[str]) -> list[tuple[int, str]]:
+    """Places and readings of all insults in a clause, and the place where a threat becomes whole."""
+    state, readings = (0, 0, 0, 0), []
     for i, symbol in enumerate(symbols):
-        if symbol == "I":
-            aimed, negated, reported = state
+        aimed, negated, reported, parts = state
+        if symbol in "IB":
             aimed = aimed or "T" in symbols[i + 1 : i + 1 + REACH]
-            readings.append("reported" if reported else "negated" if negated else "aimed" if aimed else "plain")
+            readings.append((i, "reported" if reported else "negated" if negated else "aimed" if aimed else "plain"))
         state = GRAMMAR[state, symbol]
+        if state[3] == 7 != parts and not negated and not reported:
+            readings.append((i, "threat"))
     return readings
 
 
@@ -105,10 +121,9 @@ class Model:
 @lru_cache(maxsize=2)
 def _matcher(beginnings: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for text, _ in beginnings:
-        automaton.add_word(text.strip(), len(text.strip()))
-    if len(automaton):
-        automaton.make_automaton()
+    for text in {text.strip() for text, _ in beginnings} | HARMS:
+        automaton.add_word(text, len(text))
+    automaton.make_automaton()
     return automaton
 
 
@@ -124,32 +139,38 @@ def _weight(word: str, weights: dict[str, float]) -> float:
     return next((weights[word[:k]] for k in range(min(len(word), LONGEST), 0, -1) if word[:k] in weights), 0.0)
 
 
+def _symbol(word: str, weights: dict[str, float]) -> str:
+    if _weight(word, weights):
+        return "B" if word in HARMS else "I"
+    sets = (("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS), ("W", INTENTS), ("H", HARMS))
+    return next((symbol for symbol, words in sets if word in words), "O")
+
+
 def clause_features(text: str | None, beginnings: tuple[tuple[str, float], ...]) -> list[float]:
-    """Per reading, the summed weights of a text's insults and threats; every different word counts once per reading."""
+    """Per reading, the summed weights of a text's insults and threats; every different word counts once per reading.
+
+    Clauses without an insult or a harmful act are passed over; each other one is read once, whole.
+    """
     text, automaton, weights = (text or "").lower(), _matcher(beginnings), _weights(beginnings)
     totals = dict.fromkeys(READINGS, 0.0)
-    seen, done = set(), 0
-    for end, length in automaton.iter(text) if len(automaton) else ():
+    seen, low, done = set(), 0, 0
+    for end, length in automaton.iter(text):
         start = end - length + 1
         if start < done or start and (text[start - 1].isalpha() or text[start - 1] in "'’" and text[start - 2 : start - 1].isalpha()):
             continue
         word = WORD.match(text, start)
-        if word is None or not _weight(word[0], weights):
+        if word is None or _symbol(word[0], weights) not in "IBH":
             continue
-        low, high = max(0, start - AROUND), min(len(text), word.end() + AROUND)
-        low = max([low, *(m.end() for m in CLAUSE_END.finditer(text, low, start))])
-        high = m.start() if (m := CLAUSE_END.search(text, word.end(), high)) else high
-        found = list(WORD.finditer(text, low, high))
-        symbols = [
-            "I" if _weight(w[0], weights) else "T" if w[0] in TARGETS else "N" if w[0] in NEGATIONS else "R" if w[0] in REPORTS else "O"
-            for w in found
-        ]
-        places = [w for w, s in zip(found, symbols, strict=True) if s == "I"]
-        for w, reading in zip(places, read_clause(symbols), strict=True):
-            if w.start() == start and (w[0], reading) not in seen:
-                seen.add((w[0], reading))
-                totals[reading] += _weight(w[0], weights)
-        done = word.end()
+        while border := CLAUSE_END.search(text, low, start):
+            low = border.end()
+        border = CLAUSE_END.search(text, word.end())
+        done = border.start() if border else len(text)
+        words = WORD.findall(text, low, done)
+        for place, reading in read_clause("".join([_symbol(w, weights) for w in words])):
+            if (words[place], reading) not in seen:
+                seen.add((words[place], reading))
+                totals[reading] += THREAT if reading == "threat" else _weight(words[place], weights)
+        low = done
     return [min(totals[r], 50.0) for r in READINGS]
 
 
@@ -268,7 +289,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     rows = sample.mapInArrow(features, "toxic int, found array<double>").collect()  # a few numbers per sampled document
     if len({r.toxic for r in rows}) < 2:
-        return Model(beginnings, (1.0, 1.2, 0.5, 0.5), -3.0)
+        return Model(beginnings, (1.0, 1.2, 0.5, 0.5, 1.2), -3.0)
     return Model(beginnings, *_logistic(np.array([r.found for r in rows]), np.array([r.toxic for r in rows], float)))
 
 

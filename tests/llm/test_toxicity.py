@@ -13,20 +13,32 @@ WORDS = (("moron ", 2.0), ("wret", 1.0))
 
 
 def test_readings_of_a_clause():
-    assert read_clause(list("OOIOOO")) == ["plain"]
-    assert read_clause(list("TOIOOO")) == ["aimed"]
-    assert read_clause(list("IOOT")) == ["aimed"]
-    assert read_clause(list("TOOOOI")) == ["plain"]
-    assert read_clause(list("NOIOOOI")) == ["negated", "plain"]
-    assert read_clause(list("ROOOOOONI")) == ["reported"]
+    def readings(symbols):
+        return [reading for _, reading in read_clause(symbols)]
+
+    assert readings("OOIOOO") == ["plain"]
+    assert readings("TOIOOO") == ["aimed"]
+    assert readings("IOOT") == ["aimed"]
+    assert readings("TOOOOI") == ["plain"]
+    assert readings("NOIOOOI") == ["negated", "plain"]
+    assert readings("ROOOOOONI") == ["reported"]
+    assert readings("OWOTOOTH") == ["threat"] and readings("WBT") == ["aimed", "threat"]
+    assert readings("OHTOW") == readings("WNHT") == readings("ROWHT") == readings("WHO") == []
 
 
 def test_features_follow_clauses():
-    # Made-up insults.
-    assert clause_features("You MORON. Not a wretch!", WORDS) == [0, 2, 1, 0]
-    assert clause_features("he said: moron; he called it wretched", WORDS) == [2, 0, 0, 1]
-    assert clause_features("oxymoron morons wre", WORDS) == [0, 0, 0, 0]
-    assert clause_features(None, WORDS) == clause_features("", WORDS) == clause_features("x", ()) == [0, 0, 0, 0]
+    # Made-up insults and threats.
+    assert clause_features("You MORON. Not a wretch!", WORDS) == [0, 2, 1, 0, 0]
+    assert clause_features("he said: moron; he called it wretched", WORDS) == [2, 0, 0, 1, 0]
+    assert clause_features("oxymoron morons wre", WORDS) == [0, 0, 0, 0, 0]
+    assert clause_features("I will find you and make you bleed. It will burn.", WORDS) == [0, 0, 0, 0, 3]
+    assert clause_features(None, WORDS) == clause_features("", WORDS) == clause_features("x", ()) == [0, 0, 0, 0, 0]
+
+
+def test_distance_within_a_clause_changes_no_reading():
+    for far in (3, 30, 3000):
+        assert clause_features(f"he said {'well and ' * far} moron", WORDS) == [0, 0, 0, 2, 0]
+        assert clause_features(f"I will {'well and ' * far} hurt {'well and ' * far} you", ()) == [0, 0, 0, 0, 3]
 
 
 def test_odd_rows(spark):
