@@ -26,27 +26,39 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group: five-word shingles, 80% in common.
 
-    Documents without words or without an id are in no group and stay.
+    Of rows that repeat one id and text, one stays. Documents without words or without an id are in no
+    group and all stay.
     """
     groups = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), shingle=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind and bring ``n_chars`` up to date."""
-    found = personal_data.find_personal_data(docs)
+    """Replace personal data by its kind and bring ``n_chars``, where there is one, up to date."""
+    found = personal_data.find_personal_data(docs.select("text", F.struct("*").alias("row")))
     text = F.when(F.size("spans") > 0, personal_data.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    changed = found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    changed = found.select("row", text.alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source's words come near its target."""
-    mixed = mixing.mix_by_source(docs).where("taken > 0")
-    times = mixed.groupBy("doc_id").agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("times"))
-    repeated = docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return repeated.select(docs.columns)
+    """Repeat or leave out documents so that each source's words come near its target.
+
+    Documents are told apart by id and text, so those without an id take part like all others. Documents
+    without words are left out.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    mixed = mixing.mix_by_source(docs.select(key.alias("doc_id"), "text", "source")).where("taken > 0")
+    times = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("times"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(times, "key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
