@@ -3,7 +3,8 @@ r"""Personal data in texts: e-mail and IP addresses, payment cards and phone num
 Fixed patterns with checks find what is certain. Beyond these, generous generators propose further
 spans, which may overlap, and boosted trees judge each by its format and by the words before it.
 The trees are fitted on generated examples of personal data and of look-alikes (orders, versions,
-serial numbers); the threshold of each kind is set so that it keeps 99.5% of its look-alikes out.
+serial numbers); the threshold of each kind is set so that it keeps out 99.5% of the look-alikes
+that the trees were not fitted on.
 
 Everything runs as Spark expressions: a fitted tree becomes nested conditions. Positions
 come from the lengths of matches and of the pieces between them, in code points, end exclusive.
@@ -11,6 +12,7 @@ come from the lengths of matches and of the pieces between them, in code points,
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -44,6 +46,14 @@ NO_PHONE = (
     r"|^(?:0|[1-9][0-9]*)\.[0-9]+$|^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"
 )
 
+#: What every span of a kind holds. Few texts do, and looking for it is much cheaper than the patterns above.
+HOLDS = {
+    "email": r"[@(\[](?:(?<=@)|at[)\]])",
+    "ip": r"[0-9:](?:(?<=[0-9])[\[(]?\.[\])]?[0-9]|(?<=:)[0-9A-Fa-f]{0,4}:)",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15}",
+    "phone": r"[0-9](?:[\x20()./-]*+[0-9]){6}",
+}
+
 #: Characters before a candidate in which its context is looked for.
 CONTEXT = 24
 #: Array elements that a running total appends to one array.
@@ -75,8 +85,8 @@ def running(values: Column, zero: Column, step: Callable[[Column, Column], Colum
     return F.flatten(done["all"])
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as an array of (start, end, match, before)."""
+def matches(text: Column, pattern: str, searched: Column) -> Column:
+    """Leftmost non-overlapping matches as an array of (start, end, match, before); none in texts not ``searched``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.split(text, pattern, -1)
     steps = F.zip_with(found, F.slice(pieces, 1, F.size(found)), lambda m, p: F.length(m) + F.length(p))
@@ -94,7 +104,7 @@ def matches(text: Column, pattern: str) -> Column:
     # Zipped first: a lambda would evaluate an array that it refers to again for every element.
     rows = F.arrays_zip(found, ends, F.slice(pieces, 1, F.size(found)))
     nothing = F.array().cast("array<struct<start:int,end:int,match:string,before:string>>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.transform(rows, span)).otherwise(nothing)
+    return F.when(searched & F.regexp_like(text, F.lit(pattern)), F.transform(rows, span)).otherwise(nothing)
 
 
 def _digits(match: Column) -> Column:
@@ -175,8 +185,8 @@ BEFORE = {
 BEFORE_OTHERS = ["order ", "invoice no. ", "version ", "serial ", "part ", "ref "]
 
 
-def _examples(spark: SparkSession, kind: str, size: int = 1200) -> DataFrame:
-    """Generated candidates with ``label`` 1 for personal data and 0 for look-alikes."""
+def _examples(spark: SparkSession, kind: str, size: int = 2400) -> DataFrame:
+    """Generated candidates with ``label`` 1 for personal data and 0 for look-alikes; half are ``held_out`` of the fit."""
     good, bad = EXAMPLES[kind]
 
     def drawn(options: list[str], seed: int) -> Column:
@@ -191,20 +201,21 @@ def _examples(spark: SparkSession, kind: str, size: int = 1200) -> DataFrame:
     text = F.col("filled")
     check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: luhn(F.concat(_digits(text), d.cast("string"))))[0]
     rows = spark.range(0, size, 1, 2).select("id", label.alias("label"), form.alias("form"), before.alias("before"))
+    held_out = F.col("id") >= size // 2
     rows = rows.withColumn("filled", F.array_join(letters, ""))
     match = F.when(text.endswith("C"), F.concat(F.regexp_replace(text, "C$", ""), check.cast("string"))).otherwise(text)
-    return rows.select("label", match.alias("match"), "before")
+    return rows.select("label", held_out.alias("held_out"), match.alias("match"), "before")
 
 
-def fit_trees(spark: SparkSession, trees: int = 10, depth: int = 4) -> Callable[[str], Callable[[Column], Column]]:
-    """Boosted trees over the examples of all kinds; gives, per kind, an expression that tells whether a candidate is selected."""
+def fit_trees(spark: SparkSession, trees: int = 10, depth: int = 4) -> Callable[[str, Column], Column]:
+    """Boosted trees over the examples of all kinds; gives a function of a kind and its candidates that keeps the selected ones."""
     tables = []
     for k, kind in enumerate(KINDS):
         features = [F.lit(float(k)), *_features(kind, F.col("match"), F.col("before"))]
-        tables.append(_examples(spark, kind).select("label", *(f.alias(f"f{i}") for i, f in enumerate(features))))
-    names = [c for c in tables[0].columns if c != "label"]
+        tables.append(_examples(spark, kind).select("label", "held_out", *(f.alias(f"f{i}") for i, f in enumerate(features))))
+    names = [c for c in tables[0].columns if c not in ("label", "held_out")]
     table = VectorAssembler(inputCols=names, outputCol="features").transform(reduce(DataFrame.unionAll, tables)).coalesce(2).cache()
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5).fit(table)
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=5).fit(table.where("NOT held_out"))
 
     def condition(node, values: list[Column]) -> Column:
         if node.subtreeDepth() == 0:
@@ -218,13 +229,18 @@ def fit_trees(spark: SparkSession, trees: int = 10, depth: int = 4) -> Callable[
     def margin(values: list[Column]) -> Column:
         return reduce(Column.__add__, (condition(r, values) * float(w) for r, w in zip(roots, model.treeWeights, strict=True)))
 
-    others = table.where("label = 0").groupBy("f0").agg(F.percentile(margin([F.col(n) for n in names]), F.lit(0.995)))
+    others = table.where("label = 0 AND held_out").groupBy("f0").agg(F.percentile(margin([F.col(n) for n in names]), F.lit(0.995)))
     thresholds = {KINDS[int(k)]: max(0.0, highest) for k, highest in others.collect()}
     table.unpersist()
 
-    def selected(kind: str) -> Callable[[Column], Column]:
+    def selected(kind: str, candidates: Column) -> Column:
         number = F.lit(float(KINDS.index(kind)))
-        return lambda m: margin([number, *_features(kind, m["match"], m["before"])]) > thresholds[kind]
+
+        def judged(m: Column) -> Column:
+            return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.array(number, *_features(kind, m["match"], m["before"])).alias("features"))
+
+        # Every tree looks at the features many times, so they are computed first.
+        return F.filter(F.transform(candidates, judged), lambda m: margin([m["features"][i] for i in range(len(names))]) > thresholds[kind])
 
     return selected
 
@@ -238,19 +254,22 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     selected = fit_trees(docs.sparkSession)
+    holds = f"holds_{uuid.uuid4().hex}"
+    docs = docs.withColumn(holds, F.struct(*(F.regexp_like(body, F.lit(HOLDS[kind])).alias(kind) for kind in KINDS)))
 
     def spans(found: Column, kind: int) -> Column:
         return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
     certain, added = [], []
     for k, kind in enumerate(KINDS):
-        certain.append(spans(F.filter(matches(body, CERTAIN[kind]), _checked(kind)), k))
-        possible = matches(body, POSSIBLE[kind])
+        searched = F.col(holds)[kind]
+        certain.append(spans(F.filter(matches(body, CERTAIN[kind], searched), _checked(kind)), k))
+        possible = matches(body, POSSIBLE[kind], searched)
         if kind == "phone":
-            possible = F.concat(possible, matches(body, ANY_PHONE))
-        added.append(spans(F.filter(possible, selected(kind)), k))
+            possible = F.concat(possible, matches(body, ANY_PHONE, searched))
+        added.append(spans(selected(kind, possible), k))
     found = docs.withColumn("certain", F.concat(*certain))
-    return found.withColumn("spans", F.array_sort(F.array_union("certain", F.concat(*added))))
+    return found.withColumn("spans", F.array_sort(F.array_union("certain", F.concat(*added)))).drop(holds)
 
 
 def redact(text: Column, spans: Column) -> Column:
