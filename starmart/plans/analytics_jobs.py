@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import analytics
+from starmart.operators import analytics, forecasts
 from starmart.plans.report_jobs import order_lines
-from starmart.plans.schedule import SPAN_END
+from starmart.plans.schedule import FORECAST_START, SPAN_END
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,7 @@ def rolling_90_day_customer_spend(spark: SparkSession, folder: str) -> DataFrame
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_rfm_segments(order_lines(spark, folder), SPAN_END)
+
+
+def category_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.category_order_forecast(order_lines(spark, folder), FORECAST_START)

@@ -27,6 +27,8 @@ FULL_LOAD = LoadRun(SECOND_LOAD_TS, None)
 
 # Reference date for ageing open orders: the last day of the data's order span.
 SPAN_END = dt.date(2024, 12, 31)
+# First day of the quarter that is planned from the orders before it.
+FORECAST_START = dt.date(2024, 10, 1)
 
 
 def fresh_store(spark: SparkSession, label: str) -> TableStore:
