@@ -4,7 +4,8 @@ Four independent pieces of evidence multiply, as log-odds per language: letter r
 text, against counts from documents of known language; the language that the markup declares, as
 far as declarations agree with texts in this corpus; the language that goes with the suffix of the
 address; and the languages of the page's host. Host counts are smoothed towards those of its parent
-domain, and these towards the whole corpus, so rare hosts lean on what is known above them.
+domain, and these towards the whole corpus, so rare hosts lean on what is known above them. What an
+address tells about a page comes from other pages only: the page's own text is taken out of all sums.
 """
 
 from __future__ import annotations
@@ -62,12 +63,17 @@ def letter_counts(docs: DataFrame, text: str = "text", lang: str = "lang") -> tu
     return names, np.log(counts / counts.sum(axis=1, keepdims=True)) if names else counts
 
 
-def _smoothed(pages: DataFrame, key: str, above: Column, sizes: int) -> DataFrame:
-    """Per value of ``key``, the share of each language, drawn towards the shares ``above`` it."""
+def _sums(pages: DataFrame, key: str, sizes: int) -> DataFrame:
+    """Per value of ``key``, the pages and the sum of each language's shares in their texts."""
     sums = F.array(*(F.sum(F.col("by_text")[i]) for i in range(sizes)))
-    counted = pages.where(F.col(key).isNotNull()).groupBy(key).agg(sums.alias("sums"), F.count(F.lit(1)).alias("n"), F.first(above).alias("above"))
-    shares = F.zip_with("sums", "above", lambda s, a: (s + a * PRIOR_WEIGHT) / (F.col("n") + PRIOR_WEIGHT))
-    return counted.select(key, shares.alias(f"{key}_shares"))
+    return pages.where(F.col(key).isNotNull()).groupBy(key).agg(sums.alias(f"{key}_sums"), F.count(F.lit(1)).alias(f"{key}_n"))
+
+
+def _smoothed(key: str, above: Column) -> Column:
+    """The share of each language in the other pages of a page's ``key``, drawn towards the shares ``above`` it."""
+    others = F.zip_with(f"{key}_sums", "by_text", lambda s, own: s - own)
+    shares = F.zip_with(others, above, lambda s, a: (s + a * PRIOR_WEIGHT) / (F.col(f"{key}_n") - 1 + PRIOR_WEIGHT))
+    return F.when(F.col(key).isNotNull(), shares).otherwise(above)
 
 
 def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
@@ -111,19 +117,20 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     size, languages = len(names), F.array(*map(F.lit, names))
     everywhere = judged.agg(*(F.sum(F.col("by_text")[i]) for i in range(size))).first()
     total = sum(x or 0 for x in everywhere) + size
-    overall = F.array(*(F.lit(((x or 0) + 1) / total) for x in everywhere))
-    by_domain = _smoothed(judged, "domain", overall, size)
-    by_suffix = _smoothed(judged, "suffix", overall, size)
-    judged = judged.join(by_domain, "domain", "left").join(by_suffix, "suffix", "left")
-    judged = judged.join(_smoothed(judged, "host", F.col("domain_shares"), size), "host", "left")
+    overall = F.array(*((F.lit((x or 0.0) + 1) - F.col("by_text")[i]) / (total - 1) for i, x in enumerate(everywhere)))
+    texts = judged
+    for key in ("domain", "suffix", "host"):
+        judged = judged.join(_sums(texts, key, size), key, "left")
+    judged = judged.withColumn("overall", overall)
+    judged = judged.withColumn("suffix_shares", _smoothed("suffix", F.col("overall"))).withColumn("prior", _smoothed("domain", F.col("overall")))
+    judged = judged.withColumn("prior", _smoothed("host", F.col("prior")))
 
     says = F.array_position(languages, F.col("declared")).cast("int")
     right = judged.where(says > 0).agg(F.sum(F.get("by_text", says - 1)), F.count(F.lit(1))).first()
     trust = ((right[0] or 0) + 1) / (right[1] + 2)
     lie = (1 - trust) / max(1, size - 1)
-    prior = F.coalesce("host_shares", overall)
     evidence = F.transform(
-        F.arrays_zip("odds", prior.alias("prior"), F.coalesce("suffix_shares", overall).alias("suffix"), overall.alias("all"), languages.alias("lang")),
+        F.arrays_zip("odds", "prior", F.col("suffix_shares").alias("suffix"), F.col("overall").alias("all"), languages.alias("lang")),
         lambda r: F.struct(
             (
                 r["odds"]

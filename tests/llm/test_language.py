@@ -27,3 +27,16 @@ def test_missing_parts(spark):
     assert got[0] == got[100] == "de" and got[103] == "en"
     assert all(r.lang is None for r in page_languages(pages, docs.limit(0)).collect())
     assert page_languages(pages.limit(0), docs).collect() == []
+
+
+def test_own_text_is_no_evidence_from_the_address(spark):
+    docs = spark.createDataFrame([("the and of the water is", "en"), ("der und die das wasser ist", "de")], "text string, lang string")
+    # The only page of its host, domain and suffix is judged like one without an address.
+    rows = [(1, "http://www.alone.example/", "und the"), (2, None, "und the"), (3, "http://a.org/", "the water"), (4, "http://a.org/b", "und the")]
+    got = {r.page_id: r for r in page_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), docs).collect()}
+    assert got[1].lang == got[2].lang and abs(got[1].score - got[2].score) < 1e-9
+
+    def english(r):
+        return r.score if r.lang == "en" else 1 - r.score
+
+    assert english(got[4]) > english(got[1])
