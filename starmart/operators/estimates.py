@@ -67,7 +67,8 @@ def sampled_monthly_revenue(lines: DataFrame, fraction: float = 0.1, seed: int =
 
     Rows are counted per group first. A row is sampled if its hash falls below ``fraction``, or if it is one of
     its group's two smallest, so no group is missed. The estimate is the group's row count times the
-    sampled mean, with a normal confidence interval at ``z`` standard errors.
+    sampled mean, with a confidence interval of ``z`` standard errors in large samples and more in small
+    ones, whose spread is less certain.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must lie in (0, 1]")
@@ -92,6 +93,8 @@ def sampled_monthly_revenue(lines: DataFrame, fraction: float = 0.1, seed: int =
     agg = agg.withColumn("sampled_rows", n)
     est = F.col("_rows") * mean
     se = F.col("_rows") * spread * F.sqrt((1 - n / F.col("_rows")) / n)
+    # The first two terms of Student's quantile for n - 1 degrees of freedom, as a series around the normal one.
+    reach = z * (1 + (z * z + 1) / (4 * F.greatest(n - 1, F.lit(1)))) * se
     return agg.select(
         "product_type",
         "report_period",
@@ -99,7 +102,7 @@ def sampled_monthly_revenue(lines: DataFrame, fraction: float = 0.1, seed: int =
         F.lit(fraction).alias("sample_fraction"),
         est.alias("estimated_revenue"),
         se.alias("standard_error"),
-        (est - F.lit(z) * se).alias("ci_low"),
-        (est + F.lit(z) * se).alias("ci_high"),
+        (est - reach).alias("ci_low"),
+        (est + reach).alias("ci_high"),
     )
 
