@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from starmart.operators.facts import key_rejects
+from starmart.operators.dimensions import CRAFTSMAN
+from starmart.operators.facts import key_rejects, telling_seed
 from starmart.operators.keys import assign_sequential_ids
-from starmart.schemas import STAGED_SCHEMA
+from starmart.operators.staging import repeat_marks, split_repeated, stage_orders
+from starmart.schemas import SOURCE_SCHEMAS, STAGED_SCHEMA
+from starmart.sources.feeds import SourceTables
 
 
 def disk(folder: str) -> int:
@@ -40,3 +44,35 @@ def test_rejects_are_found_without_a_join(spark):
     rejects = key_rejects(priced)
     assert {r.order_id: r.reason for r in rejects.collect()} == {1: "product", 2: "craftsman"}
     assert "Join" not in rejects._jdf.queryExecution().optimizedPlan().toString()
+
+
+def made_up_sources(spark, **tables):
+    """Source tables that hold only the given rows, each a dict of some columns."""
+    return SourceTables(**{
+        name: spark.createDataFrame([tuple(row.get(c) for c in schema.fieldNames()) for row in tables.get(name, [])], schema)
+        for name, schema in SOURCE_SCHEMAS.items()
+    })
+
+
+def test_only_repeated_orders_are_grouped(spark):
+    ids = {"craftsman_id": 1, "product_id": 2, "customer_id": 3}
+    wide = [ids | {"order_id": n, "ingested_at": dt.datetime(2024, 1, 1)} for n in range(200)]
+    resent = [wide[7] | {"ingested_at": dt.datetime(2024, 1, 5)}, wide[8] | {"customer_name": "other"}]
+    listed = [ids | {"product_name": "p"}] * 2 + [ids | {"product_name": "q"}]
+    src = made_up_sources(
+        spark, craft_market_wide=wide + resent, craft_market_masters_products=listed,
+        craft_market_orders_customers=[ids | {"order_id": 900, "ingested_at": dt.datetime(2024, 1, 2)}],
+    )
+    once, again = split_repeated(src, repeat_marks(src))
+    assert {7, 8} <= {r.order_id for r in again.craft_market_wide.collect()}
+    assert once.craft_market_wide.count() > 190
+
+    staged = [(r.order_id, r.product_name, r.customer_name, r.ingested_at.day) for r in stage_orders(src).collect()]
+    expected = [(n, None, None, 5 if n == 7 else 1) for n in range(200)] + [(8, None, "other", 1), (900, "p", None, 2), (900, "q", None, 2)]
+    assert sorted(map(repr, staged)) == sorted(map(repr, expected))
+
+
+def test_keys_that_share_a_hash_get_another_seed(spark):
+    dim = spark.createDataFrame([("a", "a@x"), ("b", "b@x"), ("b", "b@x")], "craftsman_name string, craftsman_email string")
+    assert telling_seed(dim, CRAFTSMAN) == 0
+    assert telling_seed(dim, CRAFTSMAN, lambda spec, seed: F.lit(0) if seed < 2 else F.xxhash64(*spec.keys)) == 2
