@@ -8,6 +8,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from starmart.llm import bpe
 from starmart.llm.bpe import decode, encode, encoded_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -46,3 +47,15 @@ def test_whole_corpus(spark, data_root):
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         decoded = library.decode(ids, skip_special_tokens=False)
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def test_pieces_in_use_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 10)
+    with open(FILE, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    worked_out = []
+    monkeypatch.setattr(vocabulary, "encoded", lambda piece: worked_out.append(piece) or b"1234")
+    vocabulary.encode("".join(f" the {'x' * n}" for n in range(1, 100)))
+    assert worked_out.count(" the") == 1
+    assert len(worked_out) == 100
+    assert len(vocabulary) + len(vocabulary.earlier) <= 20
