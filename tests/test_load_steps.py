@@ -34,6 +34,14 @@ def test_rows_with_an_id_keep_it(spark):
     assert {r.name: r.id for r in numbered.collect()} == {"a": 3, "b": 2, "c": 4, "d": 1, "e": 5}
 
 
+def test_rows_are_numbered_where_they_lie(spark):
+    rows = spark.range(0, 1000, 1, 7).withColumn("part", F.spark_partition_id())
+    numbered = assign_sequential_ids(rows, [], "number").collect()
+    assert sorted(r.number for r in numbered) == list(range(1, 1001))
+    parts = [r.part for r in sorted(numbered, key=lambda r: r.number)]
+    assert parts == sorted(parts)
+
+
 def test_rejects_are_found_without_a_join(spark):
     whole = dict.fromkeys(STAGED_SCHEMA.fieldNames()) | {
         "craftsman_name": "m", "craftsman_email": "m@x", "product_name": "p", "product_description": "", "customer_name": "c", "customer_email": "c@x",
