@@ -7,8 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from starmart.operators import merge
 from starmart.operators.dimensions import CRAFTSMAN
-from starmart.operators.facts import key_rejects, telling_seed
+from starmart.operators.facts import empty_fact, key_rejects, telling_seed, upsert_fact
 from starmart.operators.keys import assign_sequential_ids
 from starmart.operators.staging import repeat_marks, split_repeated, stage_orders
 from starmart.schemas import SOURCE_SCHEMAS, STAGED_SCHEMA
@@ -42,6 +43,23 @@ def test_rows_are_numbered_where_they_lie(spark):
     assert parts == sorted(parts)
 
 
+def test_facts_are_merged_and_numbered_in_one_shuffle(spark, monkeypatch):
+    given = []
+    number = merge.assign_sequential_ids
+    monkeypatch.setattr(merge, "assign_sequential_ids", lambda df, *a, **b: given.append((df, b)) or number(df, *a, **b))
+    orders = spark.range(0, 3000, 1, 5).selectExpr(
+        "(id * 7) % 1000 AS source_order_id", "id AS product_id", "1L AS craftsman_id", "2L AS customer_id", "DATE'2024-01-01' AS order_created_date",
+        "CAST(NULL AS DATE) AS order_completion_date", "'done' AS order_status", "CAST(DATE'2024-01-01' + CAST(id AS INT) AS TIMESTAMP_NTZ) AS ingested_at",
+    )
+    facts = upsert_fact(empty_fact(spark), orders, dt.datetime(2025, 1, 1)).collect()
+    assert sorted((f.order_id, f.source_order_id) for f in facts) == [(n + 1, n) for n in range(1000)]
+    assert all(f.product_id >= 2000 for f in facts)
+    (rows, how), = given
+    assert how == {"ranged": True}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == plan.count("Exchange ") == 1
+
+
 def test_rejects_are_found_without_a_join(spark):
     whole = dict.fromkeys(STAGED_SCHEMA.fieldNames()) | {
         "craftsman_name": "m", "craftsman_email": "m@x", "product_name": "p", "product_description": "", "customer_name": "c", "customer_email": "c@x",
